@@ -56,7 +56,7 @@ def strict_int(c: Column) -> Column:
 def strict_date(c: Column) -> Column:
     """A real calendar date written exactly ``yyyy-MM-dd``; null otherwise."""
     return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
-                  F.try_to_date(c, F.lit("yyyy-MM-dd")))
+                  F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def month_key(d: Column) -> Column:
