@@ -16,6 +16,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # JSON objects with a repeated key keep the last value, as JSON.parse does.
+    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
 }
 
 
@@ -36,6 +38,7 @@ def apply_defaults(spark: SparkSession) -> None:
     """Pin the settings the operators' semantics depend on (time zone, ANSI)."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.ansi.enabled", "true")
+    spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
 
 
 def shared_dir(spark: SparkSession) -> str:
