@@ -183,11 +183,14 @@ def assign_ids(accepted: DataFrame, table: DataFrame, order: list[str]) -> DataF
     return df.withColumn("id", F.lit(top) + F.col("_n")).drop("_n")
 
 
-def new_payment_rows(accepted: DataFrame, now) -> DataFrame:
-    """Ledger rows of accepted requests (with ``id`` and ``reference`` assigned)."""
-    ts = F.lit(now).cast("timestamp")
+def new_payment_rows(accepted: DataFrame, now, keep: list[str] | None = None) -> DataFrame:
+    """Ledger rows of accepted requests (with ``id`` and ``reference`` assigned).
+
+    ``now`` (a timestamp or a Column) fills ``created_at`` and ``updated_at``;
+    ``keep`` names request columns carried along."""
+    ts = now if isinstance(now, Column) else F.lit(now).cast("timestamp")
     return accepted.select(
-        "id", "employee_id",
+        *(keep or []), "id", "employee_id",
         F.col("_cfa").try_cast("bigint").alias("amount_cfa"),
         F.col("_usd").try_cast(USD).alias("amount_usd"),
         "date", "status", "reference", "type",
