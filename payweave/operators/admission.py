@@ -163,17 +163,21 @@ def admit(items: DataFrame, ledger: DataFrame, employees: DataFrame, as_of: Colu
         "_emp_company", "_hire_at", "_in_ledger", "_candidate", "_winner")
 
 
-def assign_references(accepted: DataFrame, ledger: DataFrame, order: list[str]) -> DataFrame:
-    """``PAY-<year>-<n>`` for accepted rows: per year of date, consecutive in order,
-    continuing the ledger's highest numeric counter of that year."""
+def assign_references(rows: DataFrame, ledger: DataFrame, order: list[str],
+                      eligible: Column | None = None) -> DataFrame:
+    """``PAY-<year>-<n>`` for eligible rows (default: all): per year of date,
+    consecutive in order, continuing the ledger's highest numeric counter of
+    that year. Other rows get a null reference and take no number."""
     base = max_references(ledger).select(F.col("year").alias("_year_text"),
                                          F.col("max_n").alias("_base"))
-    df = accepted.withColumn("year", F.year("date"))
-    df = number_in_order(df, ["year"], order[0], order[1:], out="_n")
+    ok = F.lit(True) if eligible is None else F.coalesce(eligible, F.lit(False))
+    df = rows.withColumn("_ok", ok).withColumn("year", F.year("date"))
+    df = number_in_order(df, ["_ok", "year"], order[0], order[1:], out="_n")
     df = df.join(base, F.col("year").cast("string") == F.col("_year_text"), "left")
-    return (df.withColumn("reference", F.format_string(
-        "PAY-%d-%03d", F.col("year"), F.coalesce(F.col("_base"), F.lit(0)) + F.col("_n")))
-        .drop("_year_text", "_base", "_n"))
+    ref = F.format_string("PAY-%d-%03d", F.col("year"),
+                          F.coalesce(F.col("_base"), F.lit(0)) + F.col("_n"))
+    return (df.withColumn("reference", F.when(F.col("_ok"), ref))
+            .drop("_year_text", "_base", "_n", "_ok"))
 
 
 def assign_ids(accepted: DataFrame, table: DataFrame, order: list[str]) -> DataFrame:
@@ -208,12 +212,16 @@ def admit_payment_requests(api_requests: DataFrame, ledger: DataFrame, employees
     as_of_col = as_of if isinstance(as_of, Column) else F.lit(as_of)
     items = payment_requests(api_requests)
     decided = admit(items, ledger, employees, as_of_col, ["seq"])
-    accepted = assign_references(decided.where(F.col("reason").isNull()), ledger, ["seq"])
-    rejected = decided.where(F.col("reason").isNotNull()).withColumn(
-        "reference", F.lit(None).cast("string"))
+    return _with_references(decided, ledger, ["seq"])
+
+
+def _with_references(decided: DataFrame, ledger: DataFrame, order: list[str]) -> DataFrame:
+    """References for accepted rows; rejected rows keep no status, type or month."""
+    ok = F.col("reason").isNull()
+    out = assign_references(decided, ledger, order, ok).drop("year")
     for c in ("status", "type", "month"):
-        rejected = rejected.withColumn(c, F.lit(None).cast("string"))
-    return accepted.drop("year").unionByName(rejected)
+        out = out.withColumn(c, F.when(ok, F.col(c)))
+    return out
 
 
 def batch_items(api_requests: DataFrame, employees: DataFrame) -> DataFrame:
@@ -250,13 +258,7 @@ def admit_payment_batches(api_requests: DataFrame, ledger: DataFrame, employees:
     listed = items.where(F.col("position").isNotNull())
     decided = admit(listed, ledger, employees, as_of_col, ["seq", "position"],
                     [(F.col("batch_rejected"), "batch_rejected")])
-    accepted = assign_references(decided.where(F.col("reason").isNull()), ledger,
-                                 ["seq", "position"])
-    rejected = decided.where(F.col("reason").isNotNull()).withColumn(
-        "reference", F.lit(None).cast("string"))
-    for c in ("status", "type", "month"):
-        rejected = rejected.withColumn(c, F.lit(None).cast("string"))
-    return accepted.drop("year").unionByName(rejected)
+    return _with_references(decided, ledger, ["seq", "position"])
 
 
 def batch_summary(api_requests: DataFrame, outcomes: DataFrame) -> DataFrame:

@@ -26,9 +26,13 @@ def number_in_order(df: DataFrame, group_cols: list[str], seq_col: str,
     counts = df.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_count"))
     before = Window.partitionBy(*group_cols).orderBy("_bucket") \
         .rowsBetween(Window.unboundedPreceding, -1)
+    keys = [*group_cols, "_bucket"]
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_count").over(before), F.lit(0))) \
-        .drop("_count")
-    inside = Window.partitionBy(*group_cols, "_bucket").orderBy(seq_col, *tie_cols)
-    return (df.join(offsets, [*group_cols, "_bucket"], "inner")
+        .select(*[F.col(k).alias(f"_o{i}") for i, k in enumerate(keys)], "_offset")
+    # Null-safe keys: rows whose group value is null are numbered as a group too.
+    cond = [df[k].eqNullSafe(offsets[f"_o{i}"]) for i, k in enumerate(keys)]
+    inside = Window.partitionBy(*keys).orderBy(seq_col, *tie_cols)
+    return (df.join(offsets, cond, "inner")
+            .drop(*[f"_o{i}" for i in range(len(keys))])
             .withColumn(out, (F.col("_offset") + F.row_number().over(inside)).cast("bigint"))
             .drop("_bucket", "_offset"))
