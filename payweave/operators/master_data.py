@@ -490,3 +490,22 @@ def check_membership(api_requests: DataFrame, users: DataFrame,
                .otherwise(F.lit("ok")))
     return df.select("seq", "company_id", outcome.alias("outcome"))
 
+
+
+def lookup_payments(api_requests: DataFrame, ledger: DataFrame,
+                    employees: DataFrame) -> DataFrame:
+    """Payments named in request paths, within the caller's company, with the
+    employee's name and hire dates."""
+    r = routed_paths(api_requests, r"^/api/payments/[0-9]+\z").select(
+        "seq", "company_id", strict_int(F.col("target")).alias("payment_id"))
+    emp = employees.select(F.col("id").alias("employee_id"), F.col("company_id").alias("_c"),
+                           F.col("name").alias("employee_name"), "start_date",
+                           F.col("created_at").alias("employee_created_at"))
+    pays = ledger.select(F.col("id").alias("payment_id"), "employee_id", "date", "status",
+                         "reference").join(emp, "employee_id", "inner")
+    df = r.join(pays, "payment_id", "left")
+    found = F.coalesce(F.col("_c") == F.col("company_id"), F.lit(False))
+    return df.select("seq", "payment_id", found.alias("found"),
+                     *[F.when(found, F.col(c)).alias(c) for c in
+                       ("employee_name", "start_date", "employee_created_at", "date", "status",
+                        "reference")])

@@ -282,3 +282,27 @@ SELECT r.seq, r.company_id,
             WHEN c.id IS NULL THEN 'company_not_found' ELSE 'ok' END AS outcome
 FROM r LEFT JOIN users u ON u.id = r.user_id LEFT JOIN companies c ON c.id = r.company_id
 """
+
+
+def lookup_payments(spark: SparkSession, source: str) -> DataFrame:
+    """Payments named in request paths, within the caller's company."""
+    return ops.lookup_payments(requests(spark, source),
+                               ledger(spark, source, ["id", "employee_id", "date", "status",
+                                                      "reference"]),
+                               _t(spark, source, "employees"))
+
+
+LOOKUP_PAYMENTS_SQL = """
+WITH r AS (SELECT DISTINCT seq, company_id, CAST(split_part(path, '/', 4) AS BIGINT) AS payment_id
+           FROM api_requests WHERE regexp_full_match(path, '/api/payments/[0-9]+')),
+j AS (SELECT r.*, e.company_id = r.company_id AND e.company_id IS NOT NULL AS ok, e.name, e.start_date,
+             e.created_at AS eca, p.date, p.status, p.reference
+      FROM r LEFT JOIN (SELECT DISTINCT id, employee_id, date, status, reference FROM payments) p
+             ON p.id = r.payment_id
+      LEFT JOIN employees e ON e.id = p.employee_id)
+SELECT seq, payment_id, coalesce(ok, false) AS found,
+       CASE WHEN ok THEN name END AS employee_name, CASE WHEN ok THEN start_date END AS start_date,
+       CASE WHEN ok THEN eca END AS employee_created_at, CASE WHEN ok THEN date END AS date,
+       CASE WHEN ok THEN status END AS status, CASE WHEN ok THEN reference END AS reference
+FROM j
+"""

@@ -16,6 +16,7 @@ CASES = [
     (jobs.lookup_users, jobs.LOOKUP_USERS_SQL),
     (jobs.company_of_users, jobs.COMPANY_OF_USERS_SQL),
     (jobs.check_membership, jobs.CHECK_MEMBERSHIP_SQL),
+    (jobs.lookup_payments, jobs.LOOKUP_PAYMENTS_SQL),
 ]
 
 
