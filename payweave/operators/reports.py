@@ -108,12 +108,16 @@ def upcoming_days(days) -> int:
     return value
 
 
+def upcoming_window(as_of: dt.date, days=30):
+    """``as_of < date <= as_of + days``."""
+    end = as_of + dt.timedelta(days=upcoming_days(days))
+    return (F.col("date") > F.lit(as_of)) & (F.col("date") <= F.lit(end))
+
+
 def upcoming_payments(payments: DataFrame, employees: DataFrame, as_of: dt.date,
                       company_id=ALL_COMPANIES, days=30) -> DataFrame:
     """Pending payments with ``as_of < date <= as_of + days``."""
-    end = as_of + dt.timedelta(days=upcoming_days(days))
-    window = (F.col("date") > F.lit(as_of)) & (F.col("date") <= F.lit(end))
-    return _pending_with_employee(payments, employees, window, company_id)
+    return _pending_with_employee(payments, employees, upcoming_window(as_of, days), company_id)
 
 
 def parse_months(months) -> list[str]:
@@ -131,28 +135,35 @@ def parse_months(months) -> list[str]:
     return out
 
 
-def filter_months(payments: DataFrame, months) -> DataFrame:
-    """Payments whose ``yyyy-MM`` of date is in the list (no list: all).
-
-    Month bounds on ``date`` are added to the exact month test so that the
-    filter reaches the Parquet scan and skips row groups.
-    """
+def months_condition(months):
+    """Row condition of a month list (None: no filter), with date bounds that
+    reach the Parquet scan; see ``filter_months``."""
     wanted = parse_months(months)
     if not wanted:
-        return payments
+        return None
     real = []
     for m in wanted:
         year, month = int(m[:4]), int(m[5:])
         if 1 <= month <= 12 and year >= 1:
             real.append(m)
     if not real:
-        return payments.where(F.lit(False))
+        return F.lit(False)
     lo = min(dt.date(int(m[:4]), int(m[5:]), 1) for m in real)
     hi_m = max(real)
     y, mo = int(hi_m[:4]), int(hi_m[5:])
     hi = dt.date(y + (mo == 12), mo % 12 + 1, 1)
-    return payments.where((F.col("date") >= F.lit(lo)) & (F.col("date") < F.lit(hi))
-                          & month_key(F.col("date")).isin(real))
+    return ((F.col("date") >= F.lit(lo)) & (F.col("date") < F.lit(hi))
+            & month_key(F.col("date")).isin(real))
+
+
+def filter_months(payments: DataFrame, months) -> DataFrame:
+    """Payments whose ``yyyy-MM`` of date is in the list (no list: all).
+
+    Month bounds on ``date`` are added to the exact month test so that the
+    filter reaches the Parquet scan and skips row groups.
+    """
+    cond = months_condition(months)
+    return payments if cond is None else payments.where(cond)
 
 
 def search_payments(enriched: DataFrame, term: str | None) -> DataFrame:

@@ -66,7 +66,8 @@ def run_deletions(spark: SparkSession, source: str, target: str) -> dict:
 
 def settle_due_payments(spark: SparkSession, source: str, as_of=AS_OF) -> DataFrame:
     """What an hourly sweep at ``as_of`` settles, with employee names."""
-    book = ledger(spark, source, ["id", "employee_id", "status", "date", "reference", "amount_cfa"])
+    book = ledger(spark, source, ["id", "employee_id", "status", "date", "reference", "amount_cfa"],
+                  ops.due(as_of))
     return ops.settle_due_payments(book, read_table(spark, source, "employees"), as_of)
 
 
@@ -93,7 +94,8 @@ def run_settlement(spark: SparkSession, source: str, target: str, as_of=AS_OF,
 
 def settlement_summary(spark: SparkSession, source: str, as_of=AS_OF) -> DataFrame:
     """Counts of one settlement run at ``as_of``."""
-    return ops.settlement_summary(ledger(spark, source, ["id", "status", "date"]), as_of)
+    return ops.settlement_summary(ledger(spark, source, ["id", "status", "date"], ops.due(as_of)),
+                                  as_of)
 
 
 SETTLEMENT_SUMMARY_SQL = f"""
@@ -104,8 +106,9 @@ FROM payments WHERE status = 'pending' AND date <= DATE '{AS_OF}'
 
 def replay_settlement_triggers(spark: SparkSession, source: str) -> DataFrame:
     """Which logged manual trigger settled each pending payment."""
-    return ops.replay_settlement_triggers(requests(spark, source),
-                                          ledger(spark, source, ["id", "status", "date"]))
+    return ops.replay_settlement_triggers(
+        requests(spark, source),
+        ledger(spark, source, ["id", "status", "date"], F.col("status") == "pending"))
 
 
 REPLAY_SETTLEMENT_TRIGGERS_SQL = """

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payweave.functions import ALL_COMPANIES
 from payweave.operators import reports as ops
@@ -50,7 +51,8 @@ _PENDING_COLS = ["id", "employee_id", "status", "date", "amount_cfa", "amount_us
 
 def due_payments(spark: SparkSession, source: str, as_of=AS_OF) -> DataFrame:
     """Pending payments due by ``as_of`` across every company."""
-    return ops.due_payments(ledger(spark, source, _PENDING_COLS),
+    pending = (F.col("status") == "pending") & (F.col("date") <= F.lit(as_of))
+    return ops.due_payments(ledger(spark, source, _PENDING_COLS, pending),
                             _employees(spark, source, "id", "company_id", "name"), as_of)
 
 
@@ -65,7 +67,8 @@ DUE_PAYMENTS_SQL = f"{_PENDING_SELECT} AND p.date <= DATE '{AS_OF}'"
 def overdue_payments(spark: SparkSession, source: str, as_of=AS_OF,
                      company_id=ALL_COMPANIES) -> DataFrame:
     """Pending payments whose date has passed, for one company or ALL."""
-    return ops.overdue_payments(ledger(spark, source, _PENDING_COLS),
+    pending = (F.col("status") == "pending") & (F.col("date") < F.lit(as_of))
+    return ops.overdue_payments(ledger(spark, source, _PENDING_COLS, pending),
                                 _employees(spark, source, "id", "company_id", "name"),
                                 as_of, company_id)
 
@@ -76,7 +79,8 @@ OVERDUE_PAYMENTS_SQL = f"{_PENDING_SELECT} AND p.date < DATE '{AS_OF}'"
 def upcoming_payments(spark: SparkSession, source: str, as_of=AS_OF,
                       company_id=ALL_COMPANIES, days=30) -> DataFrame:
     """Pending payments due within the next ``days`` after ``as_of``."""
-    return ops.upcoming_payments(ledger(spark, source, _PENDING_COLS),
+    pending = (F.col("status") == "pending") & ops.upcoming_window(as_of, days)
+    return ops.upcoming_payments(ledger(spark, source, _PENDING_COLS, pending),
                                  _employees(spark, source, "id", "company_id", "name"),
                                  as_of, company_id, days)
 
@@ -94,7 +98,7 @@ def search_ledger(spark: SparkSession, source: str, company_id=COMPANY_ID, emplo
                   months=SEARCH_MONTHS, term=SEARCH_TERM) -> DataFrame:
     """A company's ledger with employee details, filtered by employee, months and term."""
     payments = ledger(spark, source, ["id", "employee_id", "date", "amount_cfa", "amount_usd",
-                                      "status", "type", "reference"])
+                                      "status", "type", "reference"], ops.months_condition(months))
     return ops.search_ledger(payments, _employees(spark, source), company_id,
                              employee_id=employee_id, months=months, term=term)
 
@@ -130,9 +134,9 @@ FILTER_MONTHS = "2024-01, 2024-02 ,, 2025-13"
 
 def filter_months(spark: SparkSession, source: str, months=FILTER_MONTHS) -> DataFrame:
     """Ledger payments whose month is in a list of months."""
-    from pyspark.sql import functions as F
     from payweave.functions import month_key
-    return ops.filter_months(ledger(spark, source, ["id", "date"]), months) \
+    return ops.filter_months(ledger(spark, source, ["id", "date"],
+                                    ops.months_condition(months)), months) \
         .select("id", "date", month_key(F.col("date")).alias("payment_month"))
 
 

@@ -60,9 +60,17 @@ def distinct_rows(df: DataFrame, copy_key: list[str] | None = None) -> DataFrame
     return df.distinct()
 
 
-def ledger(spark: SparkSession, source: str, columns: list[str] | None = None) -> DataFrame:
-    """The payment ledger, each payment once, restricted to ``columns``."""
+def ledger(spark: SparkSession, source: str, columns: list[str] | None = None,
+           where=None) -> DataFrame:
+    """The payment ledger, each payment once, restricted to ``columns``.
+
+    ``where`` is a row filter applied before copies are removed, where it can
+    still reach the Parquet scan; copies are identical, so they pass or fail
+    together.
+    """
     df = read_table(spark, source, "payments")
+    if where is not None:
+        df = df.where(where)
     if columns:
         df = df.select(*columns)
     return distinct_rows(df, ["id"])
