@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payweave import schemas
+from payweave.session import apply_defaults
 
 
 def table_path(source: str, name: str) -> str:
@@ -25,6 +26,8 @@ def read_table(spark: SparkSession, source: str, name: str, *, num_partitions: i
     is read in ``num_partitions`` ranges of its ``id`` (default: the session's
     default parallelism), with the bounds taken from the database.
     """
+    # Dates, months and JSON maps follow UTC, ANSI and last-key-wins rules.
+    apply_defaults(spark)
     schema = schemas.TABLES[name]
     if source.startswith("jdbc:"):
         return _read_jdbc(spark, source, name, schema, num_partitions, properties or {})
