@@ -5,9 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from payweave.llm.common import corpus_table
+from payweave.llm.decontamination import find_contamination
 from payweave.llm.near_duplicates import find_near_duplicates
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents: doc_id, n_shingles, component_id, kept."""
     return find_near_duplicates(corpus_table(spark, folder, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark passages in all documents: doc_id, n_words, n_hit, n_items, digest, flag."""
+    return find_contamination(corpus_table(spark, folder, "documents"),
+                              corpus_table(spark, folder, "benchmark"))
