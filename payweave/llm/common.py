@@ -8,8 +8,20 @@ from pyspark.sql import functions as F
 from payweave.session import new_output_dir
 
 
+#: Rows that Spark's readers and Python workers hold at once. Texts are long, so the
+#: defaults of thousands of rows would take far more memory than the work needs.
+BATCH_ROWS = "500"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Let Parquet readers and Arrow transfers of this session hold few rows at once."""
+    spark.conf.set("spark.sql.parquet.columnarReaderBatchSize", BATCH_ROWS)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` of a folder that holds one Parquet file or folder per table."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 

@@ -1,9 +1,10 @@
 """Finds passages of benchmark items in documents by winnowed fingerprints.
 
-Of every window of consecutive k-gram hashes only the smallest is kept, so any
-span as long as a benchmark window leaves at least one fingerprint that document
-and item share. A join on the fingerprints names the documents worth a closer
-look; there each hit is extended to the full windows it belongs to.
+Of the k-gram hashes in each window of words only the smallest is kept, so any span
+as long as a benchmark window has the same fingerprint in document and item. Where
+a document's fingerprint may be an item's, it is extended to its full window and
+joined with the benchmark's windows. A bitmap of fixed size holds the benchmark's
+fingerprints for that first look; it lets some others pass but misses none.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from payweave.llm.word_hashes import NOT_ALNUM, hash_ngrams, hash_words
 
 WINDOW_WORDS = 10
 GRAM_WORDS = 5
+BITMAP_BITS = 23
 
 
 def find_contamination(docs: DataFrame, items: DataFrame,
@@ -37,23 +39,24 @@ def find_contamination(docs: DataFrame, items: DataFrame,
     """
     docs = docs.select("doc_id", "text")
     windows = stored(items.select(F.col("item_id").cast("string"), "text")
-                     .mapInArrow(_item_windows(window_words),
-                                 "item_id string, words int, window bigint, prints array<bigint>"),
-                     "item-windows").distinct()
+                     .mapInArrow(_item_windows(window_words), "item_id string, words int, "
+                                 "window bigint, print bigint").distinct(), "item-windows")
     # Items shorter than a window are few lengths; each is matched as a whole.
-    short = sorted(r.words for r in windows.where(F.col("words") < window_words)
-                   .select("words").distinct().collect())
-    prints = windows.select(F.explode("prints").alias("print")).distinct()
-    marked = docs.mapInArrow(_document_prints(window_words, short),
-                             "doc_id bigint, n_words bigint, prints array<bigint>")
-    marked = stored(marked, "document-prints")
-    near = marked.where("doc_id is not null").select("doc_id", F.explode("prints").alias("print")) \
-        .join(prints, "print").select("doc_id").distinct()
-
-    places = docs.join(near, "doc_id").mapInArrow(
-        _document_windows(window_words, short), "doc_id bigint, start int, words int, window bigint")
-    hits = stored(places.join(windows.select("words", "window").distinct(), ["words", "window"]),
-                  "window-hits")
+    lengths = sorted(r.words for r in windows.select("words").distinct().collect())
+    bit = F.shiftrightunsigned("print", 64 - BITMAP_BITS)
+    bitmap = windows.groupBy(F.shiftright(bit, 5).alias("word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), (bit % 32).cast("int")))
+        .alias("bits")).collect()
+    known = np.zeros(1 << BITMAP_BITS >> 5, np.uint32)
+    known[[r.word for r in bitmap]] = [r.bits for r in bitmap]
+    known = docs.sparkSession.sparkContext.broadcast(np.packbits(
+        np.unpackbits(known.view(np.uint8), bitorder="little")))
+    marked = stored(docs.mapInArrow(
+        _likely_windows(lengths, window_words, known), "doc_id bigint, n_words bigint, "
+        "places array<struct<start:int,words:int,window:bigint>>"), "marked-documents")
+    hits = marked.where("doc_id is not null").select("doc_id", F.inline("places")) \
+        .join(windows.select("words", "window").distinct(), ["words", "window"])
+    hits = stored(hits, "window-hits")
     found = hits.select("doc_id", "words", "window").distinct() \
         .join(windows.select("item_id", "words", "window"), ["words", "window"]) \
         .groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("ids"),
@@ -76,79 +79,63 @@ def find_contamination(docs: DataFrame, items: DataFrame,
         (n_hit > 0).alias("contaminated"))
 
 
-def winnow(grams: np.ndarray, window: int) -> np.ndarray:
-    """The distinct minima of all windows of ``window`` consecutive hashes."""
-    if len(grams) < window:
-        return np.zeros(0, np.uint64)
-    least = grams[:len(grams) - window + 1].copy()
-    for i in range(1, window):
-        np.minimum(least, grams[i:len(grams) - window + 1 + i], out=least)
-    return np.unique(least[np.flatnonzero(np.diff(least, prepend=~least[0]))])
+def fingerprints(words: np.ndarray, n: int, window_words: int) -> np.ndarray:
+    """For each run of ``n`` words the least hash of its k-grams.
 
-
-def _prints(words, window_words):
-    gram = min(GRAM_WORDS, window_words)
-    return winnow(hash_ngrams(words, gram), window_words - gram + 1)
+    A run shorter than ``window_words`` is an item as a whole and its own k-gram.
+    """
+    gram = min(GRAM_WORDS, n) if n == window_words else n
+    grams = hash_ngrams(words, gram)
+    least = grams[:max(0, len(words) - n + 1)].copy()
+    for i in range(1, n - gram + 1):
+        np.minimum(least, grams[i:len(least) + i], out=least)
+    return least
 
 
-def _texts(batches, rows=1000):
-    """Batches in small slices, each with the word hashes of its texts."""
+def _texts(batches, rows=500):
+    """Batches in small slices, with the hashes of their words and where texts begin in them."""
     for batch in batches:
         for i in range(0, batch.num_rows, rows):
             part = batch.slice(i, rows)
-            words, first = hash_words(part.column("text"), NOT_ALNUM)
-            yield part, [words[lo:hi] for lo, hi in zip(first[:-1], first[1:])]
-
-
-def _longs(parts: list[np.ndarray]) -> pa.ListArray:
-    ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(_joined(parts).view(np.int64)))
-
-
-def _joined(parts):
-    return np.concatenate([*parts, np.zeros(0, np.uint64)])
+            yield part, *hash_words(part.column("text"), NOT_ALNUM)
 
 
 def _item_windows(window_words):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, texts in _texts(batches):
-            for i, words in enumerate(texts):
-                n = min(window_words, len(words))
-                windows = hash_ngrams(words, n) if n else words
-                # A window's own fingerprint is the least gram in it; a short item is its own.
-                prints = [_prints(words[j:j + n], window_words) if n == window_words
-                          else windows[j:j + 1] for j in range(len(windows))]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(part.column("item_id")[i], len(windows)),
-                     pa.array(np.full(len(windows), n, np.int32)),
-                     pa.array(windows.view(np.int64)), _longs(prints)],
-                    ["item_id", "words", "window", "prints"])
+        for part, words, first in _texts(batches):
+            for i, (lo, hi) in enumerate(zip(first[:-1], first[1:])):
+                if n := min(window_words, hi - lo):
+                    windows = hash_ngrams(words[lo:hi], n)
+                    prints = fingerprints(words[lo:hi], n, window_words)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.repeat(part.column("item_id")[i], len(windows)),
+                         pa.array(np.full(len(windows), n, np.int32)),
+                         pa.array(windows.view(np.int64)), pa.array(prints.view(np.int64))],
+                        ["item_id", "words", "window", "print"])
     return cut
 
 
-def _document_prints(window_words, short):
+def _likely_windows(lengths, window_words, known):
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, texts in _texts(batches):
-            prints = [np.concatenate([_prints(words, window_words),
-                                      *(np.unique(hash_ngrams(words, n)) for n in short)])
-                      for words in texts]
+        bits = np.unpackbits(known.value).view(bool)
+        for part, words, first in _texts(batches):
+            found = []
+            for n in lengths:
+                prints = fingerprints(words, n, window_words)
+                at = np.flatnonzero(bits[prints >> np.uint64(64 - BITMAP_BITS)])
+                owner = np.searchsorted(first, at, side="right") - 1
+                inside = at + n <= first[owner + 1]
+                at, owner = at[inside], owner[inside]
+                found.append((owner, at - first[owner], np.full(len(at), n),
+                              hash_ngrams(words, n, at).view(np.int64)))
+            owner, start, size, window = (np.concatenate([np.zeros(0, np.int64), *x])
+                                          for x in (zip(*found) if found else [()] * 4))
+            order = np.argsort(owner, kind="stable")
+            places = pa.StructArray.from_arrays(
+                [pa.array(start[order].astype(np.int32)), pa.array(size[order].astype(np.int32)),
+                 pa.array(window[order])], ["start", "words", "window"])
+            ends = np.searchsorted(owner[order], np.arange(part.num_rows + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array([len(w) for w in texts], pa.int64()),
-                 _longs(prints)], ["doc_id", "n_words", "prints"])
+                [part.column("doc_id"), pa.array(np.diff(first)),
+                 pa.ListArray.from_arrays(ends, places)], ["doc_id", "n_words", "places"])
     return mark
-
-
-def _document_windows(window_words, short):
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, texts in _texts(batches, 200):
-            ids = part.column("doc_id").to_numpy()
-            for n in [*short, window_words]:
-                windows = [hash_ngrams(words, n) for words in texts]
-                sizes = [len(w) for w in windows]
-                starts = np.concatenate([np.arange(s, dtype=np.int32) for s in sizes])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(ids, sizes)), pa.array(starts),
-                     pa.array(np.full(len(starts), n, np.int32)),
-                     pa.array(_joined(windows).view(np.int64))],
-                    ["doc_id", "start", "words", "window"])
-    return place

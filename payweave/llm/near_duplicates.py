@@ -82,15 +82,15 @@ def _links_between_sets(docs, sets, percent, shingle_words):
     bands = stored(bands.join(met, "band").distinct(), "bands")
     candidates = bands.select("doc_id").distinct()
 
-    # How many of a candidate's shingles no other candidate has.
-    texts = docs.join(candidates, "doc_id")
-    shingles = texts.mapInArrow(_shingler(shingle_words), "shingle bigint, doc_id bigint")
-    alone = shingles.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"),
-                                            F.max("doc_id").alias("other")) \
+    # The full sets of the candidates, and how many shingles of each no other candidate has.
+    whole = docs.join(candidates, "doc_id").mapInArrow(_shingler(shingle_words),
+                                                       "doc_id bigint, shingles array<bigint>")
+    whole = stored(sets.select("doc_id", "n_shingles", "registers").join(whole, "doc_id")
+                   .dropDuplicates(["doc_id"]), "shingles")
+    alone = whole.select("doc_id", F.explode("shingles").alias("shingle")) \
+        .groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("other")) \
         .where("doc_id = other").groupBy("doc_id").agg(F.count("*").alias("own"))
-    sizes = stored(sets.join(candidates, "doc_id").join(alone, "doc_id", "left")
-                   .select("doc_id", "n_shingles", F.coalesce("own", F.lit(0)).alias("own"))
-                   .distinct(), "sizes")
+    sizes = whole.select("doc_id", "n_shingles").join(alone, "doc_id", "left").fillna(0, ["own"])
     bands = stored(bands.join(sizes, "doc_id"), "sized-bands")
 
     def possible(n1, own1, n2, own2):
@@ -103,8 +103,7 @@ def _links_between_sets(docs, sets, percent, shingle_words):
     centres = bands.groupBy("band").agg(F.min(rank).alias("centre"))
     star = bands.join(centres, "band").groupBy("doc_id").agg(F.min("centre").alias("centre")) \
         .select(F.col("doc_id").alias("b"), F.col("centre.doc_id").alias("a")).where("a != b")
-    judge = _judge(docs, sets, percent, shingle_words)
-    links = stored(judge(star), "links")
+    links = stored(_confirmed(star, whole, percent), "links")
 
     # What is left: pairs in a common band that the star has not brought together.
     found = connected_components(links)
@@ -119,21 +118,16 @@ def _links_between_sets(docs, sets, percent, shingle_words):
     rest = one.join(two, "band").where(F.col("component_a") < F.col("component_b")) \
         .where(possible("n_shingles_a", "own_a", "n_shingles_b", "own_b")) \
         .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
-    return links.unionByName(judge(rest))
+    return links.unionByName(_confirmed(rest, whole, percent))
 
 
-def _judge(docs, sets, percent, shingle_words):
-    """A function that keeps the pairs (a, b) whose documents are similar enough."""
-    def judged(pairs: DataFrame) -> DataFrame:
-        signed = sets.select("doc_id", "registers")
-        for side in "ab":
-            pairs = pairs.join(signed.withColumnsRenamed({"doc_id": side,
-                                                          "registers": f"registers_{side}"}), side)
-            pairs = pairs.join(docs.where("doc_id is not null").withColumnsRenamed(
-                {"doc_id": side, "text": f"text_{side}"}), side)
-        return pairs.select("a", "b", "registers_a", "registers_b", "text_a", "text_b") \
-            .mapInArrow(_verifier(percent, shingle_words), "a bigint, b bigint")
-    return judged
+def _confirmed(pairs, whole, percent):
+    """The pairs (a, b) whose documents are similar enough."""
+    for side in "ab":
+        pairs = pairs.join(whole.select(F.col("doc_id").alias(side),
+                                        F.col("registers").alias(f"registers_{side}"),
+                                        F.col("shingles").alias(f"shingles_{side}")), side)
+    return pairs.mapInArrow(_verifier(percent), "a bigint, b bigint")
 
 
 def _signer(shingle_words, least):
@@ -220,31 +214,29 @@ def _shingler(shingle_words):
             words, first = hash_words(batch.column("text"), SPACES)
             sets = [hash_shingles(words[lo:hi], shingle_words)
                     for lo, hi in zip(first[:-1], first[1:])]
-            ids = np.repeat(batch.column("doc_id").to_numpy(), [len(s) for s in sets])
+            ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
+            hashes = np.concatenate(sets).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(sets).view(np.int64)), pa.array(ids)],
-                ["shingle", "doc_id"])
+                [batch.column("doc_id"), pa.ListArray.from_arrays(ends, hashes)],
+                ["doc_id", "shingles"])
     return shingle
 
 
-def _verifier(percent, shingle_words):
+def _verifier(percent):
     wanted = percent / 100
     floor = wanted - ESTIMATE_SLACK * (wanted * (1 - wanted) / REGISTERS) ** 0.5
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _small(batches, 200):
+        for batch in _small(batches):
             one, two = (np.frombuffer(b"".join(batch.column(f"registers_{s}").to_pylist()),
                                       np.uint16).reshape(-1, REGISTERS) for s in "ab")
-            likely = [i for i in range(batch.num_rows)
-                      if estimated_similarity(one[i], two[i]) >= floor]
-            batch = batch.take(pa.array(likely, pa.int64()))
-            (words_a, first_a), (words_b, first_b) = (
-                hash_words(batch.column(f"text_{s}"), SPACES) for s in "ab")
             alike = []
             for i in range(batch.num_rows):
-                a = hash_shingles(words_a[first_a[i]:first_a[i + 1]], shingle_words)
-                b = hash_shingles(words_b[first_b[i]:first_b[i + 1]], shingle_words)
-                shared = len(np.intersect1d(a, b, assume_unique=True))
-                alike.append(shared * 100 >= (len(a) + len(b) - shared) * percent)
+                good = estimated_similarity(one[i], two[i]) >= floor
+                if good:
+                    a, b = (batch.column(f"shingles_{s}")[i].values.to_numpy() for s in "ab")
+                    shared = len(np.intersect1d(a, b, assume_unique=True))
+                    good = shared * 100 >= (len(a) + len(b) - shared) * percent
+                alike.append(good)
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
     return verify

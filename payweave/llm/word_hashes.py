@@ -12,7 +12,7 @@ import functools
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15 | 1
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -91,14 +91,15 @@ def _hash_block(data, separators, borders):
     return mix((total[ends] - total[starts]) * inverse[starts]), starts
 
 
-def hash_ngrams(words: np.ndarray, n: int) -> np.ndarray:
-    """The hash of each run of ``n`` consecutive words; empty if there are fewer."""
+def hash_ngrams(words: np.ndarray, n: int, starts: np.ndarray | None = None) -> np.ndarray:
+    """The hash of each run of ``n`` consecutive words, or of those that begin at ``starts``."""
     if len(words) < n:
         return np.zeros(0, np.uint64)
     weight = mix(np.arange(1, n + 1, dtype=np.uint64) * np.uint64(_BASE)) | np.uint64(1)
-    total = np.full(len(words) - n + 1, n, dtype=np.uint64)
+    total = np.full(len(words) - n + 1 if starts is None else len(starts), n, dtype=np.uint64)
     for i in range(n):
-        total += words[i:len(words) - n + 1 + i] * weight[i]
+        run = words[i:len(words) - n + 1 + i] if starts is None else words[starts + i]
+        total += run * weight[i]
     return mix(total)
 
 
