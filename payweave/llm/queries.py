@@ -3,10 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from payweave.llm.common import corpus_table
+from payweave.llm.common import corpus_table, id_fold
 from payweave.llm.decontamination import find_contamination
 from payweave.llm.near_duplicates import find_near_duplicates
+from payweave.llm.packing import pack_documents
+from payweave.llm.repeated_lines import remove_repeated_lines
+from payweave.llm.toxicity import Lexicon, learn_lexicon, toxicity_score
+
+TOXIC_FROM = 0.5
+HELD_OUT_FOLDS = 5
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -14,7 +21,33 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return find_near_duplicates(corpus_table(spark, folder, "documents"))
 
 
+def toxicity_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
+    """The lexicon learned from the labelled documents that are not held out."""
+    labels = labels.where("toxic is not null").where(id_fold(F.col("doc_id"), HELD_OUT_FOLDS) != 0)
+    return learn_lexicon(docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"),
+                                                            "doc_id"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of all documents: doc_id, held_out, score, predicted."""
+    docs = corpus_table(spark, folder, "documents")
+    lexicon = toxicity_lexicon(docs, corpus_table(spark, folder, "labels"))
+    return docs.select("doc_id", (id_fold(F.col("doc_id"), HELD_OUT_FOLDS) == 0).alias("held_out"),
+                       toxicity_score(F.col("text"), lexicon).alias("score")) \
+        .withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents, less the lines that recur across documents."""
+    return remove_repeated_lines(corpus_table(spark, folder, "documents"))
+
+
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark passages in all documents: doc_id, n_words, n_hit, n_items, digest, flag."""
     return find_contamination(corpus_table(spark, folder, "documents"),
                               corpus_table(spark, folder, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The training sequence and place of all documents."""
+    return pack_documents(corpus_table(spark, folder, "documents"))
