@@ -5,15 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payweave.llm.common import corpus_table, id_fold
+from payweave.llm.common import corpus_table, id_fold, stored
 from payweave.llm.decontamination import find_contamination
+from payweave.llm.fingerprints import compare_with_edits
+from payweave.llm.language import learn_languages, predict_language
 from payweave.llm.near_duplicates import find_near_duplicates
 from payweave.llm.packing import pack_documents
+from payweave.llm.quality import learn_rules, text_statistics
 from payweave.llm.repeated_lines import remove_repeated_lines
+from payweave.llm.secret_scan import find_secrets
 from payweave.llm.toxicity import Lexicon, learn_lexicon, toxicity_score
 
 TOXIC_FROM = 0.5
+GOOD_FROM = 0.3
 HELD_OUT_FOLDS = 5
+LANGUAGE_FOLDS = 4
+LANGUAGE_HELD_OUT = 2
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,3 +58,37 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The training sequence and place of all documents."""
     return pack_documents(corpus_table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of all documents: doc_id, held_out, score, predicted."""
+    statistics = text_statistics(F.col("text"))
+    docs = stored(corpus_table(spark, folder, "documents").select(
+        "doc_id", *[c.alias(name) for name, c in statistics.items()]), "text-statistics")
+    held_out = id_fold(F.col("doc_id"), HELD_OUT_FOLDS) == 0
+    labels = corpus_table(spark, folder, "labels").where(~held_out) \
+        .select("doc_id", F.col("quality").alias("label"))
+    model = learn_rules(docs.join(labels, "doc_id"), list(statistics))
+    return docs.select("doc_id", held_out.alias("held_out"), model.score().alias("score")) \
+        .withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in all documents: counts by kind, a digest and the places."""
+    return find_secrets(corpus_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of all documents: doc_id, held_out, lang_pred, score."""
+    docs = corpus_table(spark, folder, "documents")
+    held_out = F.coalesce(id_fold(F.col("doc_id"), LANGUAGE_FOLDS) == LANGUAGE_HELD_OUT,
+                          F.lit(False))
+    model = learn_languages(docs.where(~held_out))
+    return docs.select("doc_id", held_out.alias("held_out"),
+                       predict_language(F.col("text"), model).alias("found")) \
+        .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of all documents and of edited ones, and how alike they are."""
+    return compare_with_edits(corpus_table(spark, folder, "documents"))
