@@ -70,12 +70,15 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     the largest. Returns doc_id, n_chars, edited_sha256, fingerprint,
     edited_fingerprint, near_edited, near_next. A null text counts as empty. Rows
     without doc_id have no place in the order and are left out; rows that share one
-    count once, with their greatest text. Other columns are ignored.
+    count once, with their longest text. Other columns are ignored.
     """
-    texts = docs.where("doc_id is not null").groupBy("doc_id") \
-        .agg(F.coalesce(F.max("text"), F.lit("")).alias("text"))
-    sizes = stored(number_in_order(texts.select("doc_id", F.length("text").alias("n_chars")), [],
-                                   "doc_id"), "numbered-documents")
+    docs = docs.where("doc_id is not null") \
+        .select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    longest = F.max(F.struct(F.length("text"), "text")).getField("text")
+    texts = docs.groupBy("doc_id").agg(longest.alias("text"))
+    # Lengths are gathered without the texts, which then move only once.
+    sizes = docs.groupBy("doc_id").agg(F.max(F.length("text")).alias("n_chars"))
+    sizes = stored(number_in_order(sizes, [], "doc_id"), "numbered-documents")
     count = sizes.count()
     after = F.when(F.col("n") == 1, F.lit(count)).otherwise(F.col("n") - 1)
     order = stored(sizes.select("doc_id", "n_chars", after.alias("n")).join(
