@@ -8,10 +8,9 @@ signatures agree on a whole band of registers are compared.
 Groups of copies stay cheap without dropping a link:
 
 * Equal sets are one class from the start; only one document of each is compared.
-* Shingles that no other candidate holds bound how alike two documents can be.
-  Each document first meets the most linkable member of its bands (a star, not
-  all pairs); afterwards only pairs that the bound allows and that lie in
-  different components are left.
+* Each document first meets the member of its bands with the fewest shingles that
+  no other candidate holds (a star, not all pairs). Of the pairs that then lie in
+  different components, only those are left whose rare shingles allow the similarity.
 * A pair is judged by the collision-corrected estimate of its signatures, then
   confirmed on the full shingle sets.
 """
@@ -38,6 +37,8 @@ MANTISSA_BITS = 9
 BAND_ROWS = 8
 #: 48 bands of 8 registers miss a pair of similarity 0.85 once in four million.
 BANDS = 48
+#: A shingle is rare if no more documents than this hold it, of those still to be compared.
+RARE_IN = 16
 #: Standard deviations by which an estimate may fall short before a pair is given up.
 ESTIMATE_SLACK = 6
 
@@ -93,11 +94,6 @@ def _links_between_sets(docs, sets, percent, shingle_words):
     sizes = whole.select("doc_id", "n_shingles").join(alone, "doc_id", "left").fillna(0, ["own"])
     bands = stored(bands.join(sizes, "doc_id"), "sized-bands")
 
-    def possible(n1, own1, n2, own2):
-        """Whether sets of these sizes and unshared shingles can be similar enough."""
-        shared = F.least(F.col(n1) - F.col(own1), F.col(n2) - F.col(own2))
-        return shared * 100 >= (F.col(n1) + F.col(n2) - shared) * percent
-
     # Star: each document meets the member of its bands with the fewest unshared shingles.
     rank = F.struct((F.col("own") / F.col("n_shingles")).alias("share"), "doc_id")
     centres = bands.groupBy("band").agg(F.min(rank).alias("centre"))
@@ -108,17 +104,51 @@ def _links_between_sets(docs, sets, percent, shingle_words):
     # What is left: pairs in a common band that the star has not brought together.
     found = connected_components(links)
     placed = bands.join(found, bands.doc_id == found.node, "left") \
-        .select("band", "doc_id", "n_shingles", "own",
+        .select("band", "doc_id", "n_shingles",
                 F.coalesce("component", "doc_id").alias("component"))
     mixed = placed.groupBy("band").agg(F.min("component").alias("lo"),
                                        F.max("component").alias("hi")).where("lo < hi")
     placed = stored(placed.join(mixed.select("band"), "band"), "placed-bands")
-    one, two = (placed.select("band", *[F.col(c).alias(f"{c}_{s}") for c in placed.columns[1:]])
-                for s in "ab")
-    rest = one.join(two, "band").where(F.col("component_a") < F.col("component_b")) \
-        .where(possible("n_shingles_a", "own_a", "n_shingles_b", "own_b")) \
-        .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
-    return links.unionByName(_confirmed(rest, whole, percent))
+    return links.unionByName(_confirmed(_possible_pairs(placed, whole, percent), whole, percent))
+
+
+def _possible_pairs(placed, whole, percent):
+    """Pairs (a, b) of different components that share a band and may be similar enough.
+
+    Two documents share the rare shingles that a join finds, and at most all of their
+    others. The first kind is joined on the shingles themselves, each of which few
+    documents hold; pairs without one need so few rare shingles that hardly any are left.
+    """
+    members = placed.select("doc_id", "component", "n_shingles").distinct()
+    held = members.join(whole.select("doc_id", "shingles"), "doc_id") \
+        .select("doc_id", "component", F.explode("shingles").alias("shingle"))
+    rare = held.groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") <= RARE_IN)
+    held = stored(held.join(rare.select("shingle"), "shingle"), "rare-shingles")
+    members = members.join(held.groupBy("doc_id").agg(F.count("*").alias("rare")), "doc_id",
+                           "left").select("doc_id", "n_shingles", (F.col("n_shingles")
+                                          - F.coalesce("rare", F.lit(0))).alias("others"))
+
+    def sides(rows):
+        return [rows.select(rows.columns[0], *[F.col(c).alias(f"{c}_{s}")
+                                               for c in rows.columns[1:]]) for s in "ab"]
+
+    def enough(shared_rare):
+        shared = F.least("others_a", "others_b") + shared_rare
+        return shared * 100 >= (F.col("n_shingles_a") + F.col("n_shingles_b") - shared) * percent
+
+    apart = F.col("component_a") < F.col("component_b")
+    one, two = sides(held.select("shingle", "doc_id", "component"))
+    sharing = one.join(two, "shingle").where(apart).groupBy("doc_id_a", "doc_id_b") \
+        .agg(F.count("*").alias("shared"))
+    for side in "ab":
+        sharing = sharing.join(members.select(*[F.col(c).alias(f"{c}_{side}")
+                                                for c in members.columns]), f"doc_id_{side}")
+    one, two = sides(placed.select("band", "doc_id", "component").join(members, "doc_id")
+                     .select("band", "doc_id", "component", "n_shingles", "others"))
+    banded = one.join(two, "band").where(apart & enough(F.lit(0)))
+    pairs = [rows.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
+             for rows in (sharing.where(enough(F.col("shared"))), banded)]
+    return pairs[0].unionByName(pairs[1]).distinct()
 
 
 def _confirmed(pairs, whole, percent):
