@@ -71,8 +71,12 @@ def with_month_keys_cols(date_col: Column, type_col: Column) -> tuple[Column, Co
 
 
 def cents_half_up(x: Column) -> Column:
-    """Round a double half up to two decimals: floor(x * 100 + 0.5) / 100."""
-    return F.floor(x * 100 + 0.5) / 100
+    """Round a double half up to two decimals: floor(x * 100 + 0.5) / 100.
+
+    Doubles from 2**53 up are whole already and may not fit the integer that floor gives.
+    """
+    cents = x * 100 + 0.5
+    return F.when(F.abs(cents) < 2.0 ** 53, F.floor(cents).cast("double")).otherwise(cents) / 100
 
 
 def like_contains(c: Column, term: str) -> Column:
@@ -103,9 +107,11 @@ def js_number_text(c: Column) -> Column:
     """Text of a number as JavaScript's ``String(n)`` writes it for ordinary values:
     integral values without a fraction, others in shortest decimal form."""
     d = c.try_cast("double")
-    integral = (d == F.floor(d)) & (F.abs(d) < F.lit(1e21))
-    return F.when(d.isNull(), c).when(integral, d.cast("decimal(38,0)").cast("string")) \
-        .otherwise(d.cast("string"))
+    whole = (F.abs(d) >= 2.0 ** 53) | (d == F.floor(d))
+    plain = F.rtrim(d.cast("string").try_cast("decimal(38,22)").cast("string"), F.lit("0"))
+    return F.when(d.isNull(), c) \
+        .when(whole & (F.abs(d) < 1e21), d.cast("decimal(38,0)").cast("string")) \
+        .when(~whole & (F.abs(d) >= 1e-6), plain).otherwise(d.cast("string"))
 
 
 def currency_code_error(code: Column) -> Column:

@@ -118,6 +118,11 @@ def salary_conflicts(api_requests: DataFrame, ledger: DataFrame) -> DataFrame:
         .select("seq", "employee_id", "month", "existing_id", "existing_count")
 
 
+def too_large(amount: Column, stored_as: str) -> Column:
+    """Whether an amount does not fit the type that the ledger stores it as."""
+    return amount.isNotNull() & amount.try_cast(stored_as).isNull()
+
+
 def admit(items: DataFrame, ledger: DataFrame, employees: DataFrame, as_of: Column,
           order: list[str], extra_reasons: list[tuple[Column, str]] | None = None) -> DataFrame:
     """Decide the outcome of typed payment items in the given order.
@@ -144,9 +149,10 @@ def admit(items: DataFrame, ledger: DataFrame, employees: DataFrame, as_of: Colu
     before_hire = F.coalesce(F.col("date").cast("timestamp") < F.col("_hire_at"), F.lit(False))
     salary = F.col("type") == "salary"
     in_ledger = F.coalesce(F.col("_in_ledger"), F.lit(False))
-    bad_enum = ~F.col("type").isin(PAYMENT_TYPES) | ~F.col("status").isin(PAYMENT_STATUSES)
+    refused = ~F.col("type").isin(PAYMENT_TYPES) | ~F.col("status").isin(PAYMENT_STATUSES) \
+        | too_large(F.col("_cfa"), "bigint") | too_large(F.col("_usd"), USD)
     passes_rows = ~earlier & ~invalid & ~not_found & ~before_hire
-    df = df.withColumn("_candidate", passes_rows & salary & ~in_ledger & ~bad_enum)
+    df = df.withColumn("_candidate", passes_rows & salary & ~in_ledger & ~refused)
     order_struct = F.struct(*[F.col(c) for c in order])
     winners = (df.where("_candidate").groupBy("employee_id", "month")
                .agg(F.min(order_struct).alias("_winner")))
@@ -158,7 +164,7 @@ def admit(items: DataFrame, ledger: DataFrame, employees: DataFrame, as_of: Colu
         (not_found, "employee_not_found"),
         (before_hire, "before_hire_date"),
         (salary & (in_ledger | after_winner), "duplicate_salary"),
-        (bad_enum, "constraint_violation"))
+        (refused, "constraint_violation"))
     return df.withColumn("reason", reason).drop(
         "_emp_company", "_hire_at", "_in_ledger", "_candidate", "_winner")
 

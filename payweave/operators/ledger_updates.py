@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payweave.functions import month_key, number_or_null, reason_chain, strict_date, strict_int
-from payweave.operators.admission import decide_status
+from payweave.operators.admission import decide_status, too_large
 from payweave.operators.quality import hire_moment, is_salary
 from payweave.schemas import PAYMENT_STATUSES, PAYMENT_TYPES, USD
 from payweave.sources.requests import body, of_route
@@ -89,7 +89,8 @@ def apply_payment_patches(api_requests: DataFrame, ledger: DataFrame, employees:
         (is_salary(F.col("type")) & another, "duplicate_salary"),
         ((date_sent & new_date.isNull())
          | ~F.coalesce(F.col("status").isin(PAYMENT_STATUSES), F.lit(False))
-         | (F.col("type").isNotNull() & ~F.col("type").isin(PAYMENT_TYPES)),
+         | (F.col("type").isNotNull() & ~F.col("type").isin(PAYMENT_TYPES))
+         | too_large(F.col("_cfa"), "bigint") | too_large(F.col("_usd"), USD),
          "constraint_violation"))
     df = df.withColumn("reason", reason)
     keep = F.col("reason").isNull()

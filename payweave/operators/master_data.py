@@ -100,9 +100,15 @@ def validate_setting_requests(api_requests: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- employees
 
-def employee_fields() -> list[Column]:
-    """Normalised employee fields: empty optional text becomes null, zero salary null."""
+def employee_fields(keep_zero: bool = False) -> list[Column]:
+    """Normalised employee fields: empty optional text becomes null.
+
+    A salary of zero becomes null too, unless ``keep_zero``.
+    """
     start = body("startDate")
+    cfa, usd = (number_or_null(body(c)) for c in ("salaryCFA", "salaryUSD"))
+    if not keep_zero:
+        cfa, usd = F.when(cfa != 0, cfa), F.when(usd != 0, usd)
     return [
         body("name").alias("name"), body("position").alias("position"),
         body("contract").alias("contract"),
@@ -111,10 +117,8 @@ def employee_fields() -> list[Column]:
         strict_date(_empty_to_null(start)).alias("start_date"),
         F.when(start.isNotNull() & (start != "") & strict_date(start).isNull(), F.lit(True))
         .otherwise(F.lit(False)).alias("_bad_start"),
-        F.when(number_or_null(body("salaryCFA")) != 0, number_or_null(body("salaryCFA")))
-        .try_cast("bigint").alias("salary_cfa"),
-        F.when(number_or_null(body("salaryUSD")) != 0, number_or_null(body("salaryUSD")))
-        .try_cast(USD).alias("salary_usd"),
+        cfa.try_cast("bigint").alias("salary_cfa"),
+        usd.try_cast(USD).alias("salary_usd"),
     ]
 
 
@@ -162,7 +166,7 @@ def update_employees(api_requests: DataFrame, employees: DataFrame) -> DataFrame
     """Outcome of each full employee replacement; the last valid request per employee wins."""
     r = of_route(api_requests, "PUT /api/employees/{id}").select(
         "seq", "company_id", strict_int(F.col("target")).alias("employee_id"), "body_ok",
-        *employee_fields())
+        *employee_fields(keep_zero=True))
     emp = employees.select(F.col("id").alias("employee_id"), F.col("company_id").alias("_owner"))
     df = r.join(emp, "employee_id", "left").withColumn("reason", reason_chain(
         *_employee_rules(),
@@ -185,10 +189,7 @@ def replaced_employees(employees: DataFrame, outcomes: DataFrame, now) -> DataFr
     df = employees.join(win, "id", "left")
     hit = F.coalesce(F.col("_hit"), F.lit(False))
     for c in EMPLOYEE_OUT[1:]:
-        value = F.col(f"_n_{c}")
-        if c in ("salary_cfa", "salary_usd"):
-            value = F.coalesce(value, F.lit(0).cast(employees.schema[c].dataType))
-        df = df.withColumn(c, F.when(hit, value).otherwise(F.col(c)))
+        df = df.withColumn(c, F.when(hit, F.col(f"_n_{c}")).otherwise(F.col(c)))
     return df.withColumn("updated_at", F.when(hit, F.lit(now).cast("timestamp"))
                          .otherwise(F.col("updated_at"))).select(*employees.columns)
 
@@ -407,8 +408,8 @@ def upsert_settings(settings: DataFrame, outcomes: DataFrame, now=None) -> DataF
 
 def delete_settings(api_requests: DataFrame, settings: DataFrame) -> DataFrame:
     """Outcome of each settings deletion: the first request for an existing key deletes it."""
-    r = of_route(api_requests, "DELETE /api/settings/{key}").select(
-        "seq", F.col("target").alias("key"))
+    r = of_route(api_requests, "DELETE /api/settings/{key}", "DELETE /api/settings/exchange-rate") \
+        .select("seq", F.coalesce("target", F.lit("exchange-rate")).alias("key"))
     exists = settings.select("key", F.lit(True).alias("_exists"))
     df = r.join(exists, "key", "left")
     first = df.where(F.col("_exists").isNotNull()).groupBy("key").agg(F.min("seq").alias("_f"))

@@ -94,13 +94,16 @@ def repair_salaries_max_id(payments: DataFrame) -> DataFrame:
 
 
 def max_references(payments: DataFrame) -> DataFrame:
-    """Per year text of ``PAY-<year>-<n>`` references, the highest all-digit n (0 if none)."""
+    """Per year text of ``PAY-<year>-<n>`` references, the highest all-digit n (0 if none).
+
+    A counter beyond the bigint range can't be continued and doesn't count.
+    """
     parts = F.split(F.col("reference"), "-")
     n = F.when((F.size(parts) == 3) & parts[2].rlike(r"^[0-9]+\z"),
-               parts[2].try_cast("decimal(38,0)"))
+               parts[2].try_cast("bigint"))
     return (payments.where(F.col("reference").startswith("PAY-") & (F.size(parts) >= 2))
             .groupBy(parts[1].alias("year"))
-            .agg(F.coalesce(F.max(n), F.lit(0)).cast("bigint").alias("max_n")))
+            .agg(F.coalesce(F.max(n), F.lit(0).cast("bigint")).alias("max_n")))
 
 
 def hire_moment(employees: DataFrame) -> Column:

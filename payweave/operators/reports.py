@@ -151,9 +151,10 @@ def months_condition(months):
     lo = min(dt.date(int(m[:4]), int(m[5:]), 1) for m in real)
     hi_m = max(real)
     y, mo = int(hi_m[:4]), int(hi_m[5:])
-    hi = dt.date(y + (mo == 12), mo % 12 + 1, 1)
-    return ((F.col("date") >= F.lit(lo)) & (F.col("date") < F.lit(hi))
-            & month_key(F.col("date")).isin(real))
+    cond = (F.col("date") >= F.lit(lo)) & month_key(F.col("date")).isin(real)
+    if hi_m == "9999-12":  # no date follows it
+        return cond
+    return cond & (F.col("date") < F.lit(dt.date(y + (mo == 12), mo % 12 + 1, 1)))
 
 
 def filter_months(payments: DataFrame, months) -> DataFrame:

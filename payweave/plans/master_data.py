@@ -207,7 +207,7 @@ def delete_settings(spark: SparkSession, source: str) -> DataFrame:
 
 DELETE_SETTINGS_SQL = """
 WITH r AS (SELECT DISTINCT seq, substr(path, 15) AS key FROM api_requests
-           WHERE method = 'DELETE' AND path LIKE '/api/settings/_%' AND path <> '/api/settings/exchange-rate'),
+           WHERE method = 'DELETE' AND path LIKE '/api/settings/_%'),
 f AS (SELECT r.key, min(seq) AS first FROM r JOIN app_settings s ON s.key = r.key GROUP BY 1)
 SELECT r.seq, r.key, coalesce(r.seq = f.first, false) AS deleted,
        CASE WHEN coalesce(r.seq = f.first, false) THEN NULL ELSE 'not_found' END AS reason

@@ -49,8 +49,9 @@ SETTINGS_PREFIX = "/api/settings/"
 
 
 def is_json_object(c: Column) -> Column:
-    """True when the text parses as a JSON object."""
-    return F.json_object_keys(c).isNotNull()
+    """True when the text is one JSON object with nothing after it."""
+    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+    return F.json_object_keys(c).isNotNull() & F.coalesce(alone, F.lit(False))
 
 
 def route_of(method: Column, path: Column) -> tuple[Column, Column]:
@@ -58,7 +59,7 @@ def route_of(method: Column, path: Column) -> tuple[Column, Column]:
     settings_key = F.when(
         path.startswith(SETTINGS_PREFIX) & (path != F.lit(SETTINGS_PREFIX + "exchange-rate"))
         & (F.length(path) > len(SETTINGS_PREFIX)),
-        F.substring(path, len(SETTINGS_PREFIX) + 1, 1 << 20))
+        F.substring(path, F.lit(len(SETTINGS_PREFIX) + 1), F.length(path)))
     segments = F.split(path, "/")
     templated = F.array_join(
         F.transform(segments, lambda s: F.when(s.rlike(r"^[0-9]+\z"), F.lit("{id}")).otherwise(s)),

@@ -52,12 +52,7 @@ def _read_jdbc(spark, url, name, schema, num_partitions, properties):
 
 
 def distinct_rows(df: DataFrame, copy_key: list[str] | None = None) -> DataFrame:
-    """Rows identical in every column count once.
-
-    Where a table promises that rows equal in ``copy_key`` are copies, the
-    de-duplication hashes only that key, so the projection above it can still
-    prune columns at the scan.
-    """
+    """Rows identical in every column count once; with ``copy_key``, rows equal in it."""
     if copy_key:
         return df.dropDuplicates(copy_key)
     return df.distinct()
@@ -74,6 +69,10 @@ def ledger(spark: SparkSession, source: str, columns: list[str] | None = None,
     df = read_table(spark, source, "payments")
     if where is not None:
         df = df.where(where)
+    if columns and "id" in columns:
+        # Copies agree in all columns. Filters can pass below a distinct of few columns,
+        # which hashes them without sorting.
+        return df.select(*columns).distinct()
     if columns:
         df = df.select(*columns)
     return distinct_rows(df, ["id"])
