@@ -191,3 +191,12 @@ def replay_settlement_triggers(api_requests: DataFrame, ledger: DataFrame) -> Da
              .where(F.col("settled_by").isNotNull())
              .select(F.col("day").alias("date"), "settled_by"))
     return pending.join(reach, "date", "inner").select("id", "date", "settled_by")
+
+
+def settlement_trigger_counts(api_requests: DataFrame, settled: DataFrame) -> DataFrame:
+    """Per logged manual trigger its counts, from the payments that ``replay_settlement_triggers``
+    gives; failed is 0, since all triggers read one ledger."""
+    counts = settled.groupBy(F.col("settled_by").alias("seq")).agg(F.count("*").alias("processed"))
+    return of_route(api_requests, TRIGGER_ROUTE).select("seq").join(counts, "seq", "left").select(
+        "seq", F.coalesce("processed", F.lit(0).cast("bigint")).alias("processed"),
+        F.lit(0).cast("bigint").alias("failed"), F.lit(True).alias("success"))

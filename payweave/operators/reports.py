@@ -53,6 +53,21 @@ def payment_status_report(payments: DataFrame, employees: DataFrame, company_id)
                  F.sum("amount_usd").cast(USD_SUM).alias("total_usd")))
 
 
+def payment_status_by_month(payments: DataFrame, employees: DataFrame) -> DataFrame:
+    """Number of payments and totals per company, month of date and status.
+
+    The ledger is first added up per employee, which leaves little to join; payments
+    whose employee is missing or has no company count under a null company.
+    """
+    sums = payments.groupBy("employee_id", month_key(F.col("date")).alias("month"), "status").agg(
+        F.count("*").alias("count"), F.sum("amount_cfa").alias("total_cfa"),
+        F.sum("amount_usd").alias("total_usd"))
+    companies = employees.select(F.col("id").alias("employee_id"), "company_id")
+    return sums.join(companies, "employee_id", "left").groupBy("company_id", "month", "status").agg(
+        F.sum("count").alias("count"), F.sum("total_cfa").cast("bigint").alias("total_cfa"),
+        F.sum("total_usd").cast(USD_SUM).alias("total_usd"))
+
+
 def payment_totals(payments: DataFrame, employees: DataFrame, company_id) -> DataFrame:
     """One row: count and sums; sums are null when nothing matches."""
     return (scoped_payments(payments, employees, company_id)

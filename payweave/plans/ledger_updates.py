@@ -119,9 +119,16 @@ SELECT p.id, p.date, min(t.seq) AS settled_by FROM p JOIN t ON t.day >= p.date G
 """
 
 
-def trigger_counts(spark: SparkSession, source: str) -> DataFrame:
-    """Per logged trigger: payments it settled, and failures (always 0)."""
-    settled = replay_settlement_triggers(spark, source)
-    return (settled.groupBy(F.col("settled_by").alias("seq"))
-            .agg(F.count(F.lit(1)).alias("processed"))
-            .withColumn("failed", F.lit(0).cast("bigint")))
+def settlement_trigger_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Per logged manual trigger the payments it settled, none included."""
+    return ops.settlement_trigger_counts(requests(spark, source),
+                                         replay_settlement_triggers(spark, source))
+
+
+SETTLEMENT_TRIGGER_COUNTS_SQL = f"""
+WITH settled AS ({REPLAY_SETTLEMENT_TRIGGERS_SQL})
+SELECT t.seq, CAST(count(s.id) AS BIGINT) AS processed, CAST(0 AS BIGINT) AS failed, true AS success
+FROM (SELECT DISTINCT seq FROM api_requests
+      WHERE method = 'POST' AND path = '/api/scheduler/check-payments') t
+LEFT JOIN settled s ON s.settled_by = t.seq GROUP BY 1
+"""

@@ -32,6 +32,22 @@ GROUP BY p.status
 """
 
 
+def payment_status_by_month(spark: SparkSession, source: str) -> DataFrame:
+    """Count and totals per company, month and status over the whole ledger."""
+    payments = ledger(spark, source, ["id", "employee_id", "date", "status", "amount_cfa",
+                                      "amount_usd"])
+    return ops.payment_status_by_month(payments, _employees(spark, source, "id", "company_id"))
+
+
+PAYMENT_STATUS_BY_MONTH_SQL = """
+SELECT e.company_id, strftime(p.date, '%Y-%m') AS month, p.status,
+       CAST(count(*) AS BIGINT) AS count, CAST(sum(p.amount_cfa) AS BIGINT) AS total_cfa,
+       CAST(sum(p.amount_usd) AS DECIMAL(22,2)) AS total_usd
+FROM (SELECT DISTINCT * FROM payments) p LEFT JOIN employees e ON e.id = p.employee_id
+GROUP BY ALL
+"""
+
+
 def payment_totals(spark: SparkSession, source: str, company_id=COMPANY_ID) -> DataFrame:
     """One row of count and totals for one company (or ALL)."""
     payments = ledger(spark, source, ["id", "employee_id", "amount_cfa", "amount_usd"])

@@ -1,10 +1,12 @@
 import pytest
 
+from payweave.plans import ledger_updates
 from payweave.plans import reports as jobs
 from tests.compare import assert_same
 
 CASES = [
     (jobs.payment_status_report, jobs.PAYMENT_STATUS_REPORT_SQL),
+    (jobs.payment_status_by_month, jobs.PAYMENT_STATUS_BY_MONTH_SQL),
     (jobs.payment_totals, jobs.PAYMENT_TOTALS_SQL),
     (jobs.due_payments, jobs.DUE_PAYMENTS_SQL),
     (jobs.overdue_payments, jobs.OVERDUE_PAYMENTS_SQL),
@@ -14,6 +16,7 @@ CASES = [
     (jobs.filter_months, jobs.FILTER_MONTHS_SQL),
     (jobs.search_payments, jobs.SEARCH_PAYMENTS_SQL),
     (jobs.list_employees, jobs.LIST_EMPLOYEES_SQL),
+    (ledger_updates.settlement_trigger_counts, ledger_updates.SETTLEMENT_TRIGGER_COUNTS_SQL),
     (jobs.payroll_by_company_month, jobs.PAYROLL_BY_COMPANY_MONTH_SQL),
 ]
 
