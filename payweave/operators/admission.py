@@ -19,6 +19,7 @@ from payweave.functions import (month_key, number_or_null, reason_chain, strict_
 from payweave.operators.numbering import number_in_order
 from payweave.operators.quality import hire_moment, is_salary, max_references
 from payweave.schemas import PAYMENT_STATUSES, PAYMENT_TYPES, USD
+from payweave.session import stored
 from payweave.sources.requests import body, of_route
 
 CREATE_ROUTE = "POST /api/payments"
@@ -152,7 +153,9 @@ def admit(items: DataFrame, ledger: DataFrame, employees: DataFrame, as_of: Colu
     refused = ~F.col("type").isin(PAYMENT_TYPES) | ~F.col("status").isin(PAYMENT_STATUSES) \
         | too_large(F.col("_cfa"), "bigint") | too_large(F.col("_usd"), USD)
     passes_rows = ~earlier & ~invalid & ~not_found & ~before_hire
-    df = df.withColumn("_candidate", passes_rows & salary & ~in_ledger & ~refused)
+    # Winners and numbers are both found from these rows, which are therefore decided once.
+    df = stored(df.withColumn("_candidate", passes_rows & salary & ~in_ledger & ~refused),
+                "payment-requests")
     order_struct = F.struct(*[F.col(c) for c in order])
     winners = (df.where("_candidate").groupBy("employee_id", "month")
                .agg(F.min(order_struct).alias("_winner")))
@@ -209,20 +212,22 @@ def new_payment_rows(accepted: DataFrame, now, keep: list[str] | None = None) ->
         ts.alias("created_at"), ts.alias("updated_at"))
 
 
-def admit_payment_requests(api_requests: DataFrame, ledger: DataFrame, employees: DataFrame,
-                           as_of) -> DataFrame:
-    """Outcome of every payment creation request, with references for accepted ones.
+def admit_in_order(api_requests: DataFrame, ledger: DataFrame, employees: DataFrame,
+                   as_of) -> DataFrame:
+    """Outcome of every payment creation request and every batch item, with references.
 
-    ``as_of`` is a date, or a Column (e.g. the date of ``received_at``).
+    Both kinds are admitted in one arrival order and compete for salary months and
+    reference numbers. ``position`` is an item's place in its batch, null for a single
+    request. ``as_of`` is a date, or a Column (e.g. the date of ``received_at``).
+    Rejected rows keep no status, type or month.
     """
     as_of_col = as_of if isinstance(as_of, Column) else F.lit(as_of)
-    items = payment_requests(api_requests)
-    decided = admit(items, ledger, employees, as_of_col, ["seq"])
-    return _with_references(decided, ledger, ["seq"])
-
-
-def _with_references(decided: DataFrame, ledger: DataFrame, order: list[str]) -> DataFrame:
-    """References for accepted rows; rejected rows keep no status, type or month."""
+    single = payment_requests(api_requests).select(
+        "*", F.lit(None).cast("int").alias("position"), F.lit(False).alias("batch_rejected"))
+    listed = batch_items(api_requests, employees).where(F.col("position").isNotNull())
+    order = ["seq", "position"]
+    decided = admit(single.unionByName(listed), ledger, employees, as_of_col, order,
+                    [(F.col("batch_rejected"), "batch_rejected")])
     ok = F.col("reason").isNull()
     out = assign_references(decided, ledger, order, ok).drop("year")
     for c in ("status", "type", "month"):
@@ -230,6 +235,13 @@ def _with_references(decided: DataFrame, ledger: DataFrame, order: list[str]) ->
     return out
 
 
+def admit_payment_requests(api_requests: DataFrame, ledger: DataFrame, employees: DataFrame,
+                           as_of) -> DataFrame:
+    """The outcomes of ``admit_in_order`` that belong to single requests."""
+    return admit_in_order(api_requests, ledger, employees, as_of) \
+        .where(F.col("position").isNull())
+
+
 def batch_items(api_requests: DataFrame, employees: DataFrame) -> DataFrame:
     """One row per listed employee of each batch request, with the batch-level
     rejection decided: unparseable body, empty list, bad shared fields or
@@ -258,13 +270,9 @@ def batch_items(api_requests: DataFrame, employees: DataFrame) -> DataFrame:
 
 def admit_payment_batches(api_requests: DataFrame, ledger: DataFrame, employees: DataFrame,
                           as_of) -> DataFrame:
-    """Outcome of every batch item, in (seq, position) order."""
-    as_of_col = as_of if isinstance(as_of, Column) else F.lit(as_of)
-    items = batch_items(api_requests, employees)
-    listed = items.where(F.col("position").isNotNull())
-    decided = admit(listed, ledger, employees, as_of_col, ["seq", "position"],
-                    [(F.col("batch_rejected"), "batch_rejected")])
-    return _with_references(decided, ledger, ["seq", "position"])
+    """The outcomes of ``admit_in_order`` that belong to batch items."""
+    return admit_in_order(api_requests, ledger, employees, as_of) \
+        .where(F.col("position").isNotNull())
 
 
 def batch_summary(api_requests: DataFrame, outcomes: DataFrame) -> DataFrame:

@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payweave.functions import (blank, js_number_text, number_or_null, reason_chain,
-                                strict_date, strict_int)
+from payweave.functions import (blank, number_or_null, reason_chain, strict_date,
+                                strict_int)
 from payweave.schemas import CONTRACTS, USD
-from payweave.sources.requests import body, of_route, routed
+from payweave.sources.requests import body, of_route, routed, sent_text
 
 _SPACE_OR_AT = r"[^\s\p{Z}\x{FEFF}@]"
 # x@y.z with no white space and no second @ anywhere.
@@ -374,15 +374,6 @@ def email_conflicts(api_requests: DataFrame, users: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- settings
 
-def stored_value_text() -> Column:
-    """The text stored for a sent value: strings as sent, numbers in JavaScript form."""
-    value = body("value")
-    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(F.col("body")), "$.value", "variant"))
-    is_number = kind.startswith("DECIMAL") | kind.isin("BIGINT", "INT", "DOUBLE", "FLOAT",
-                                                       "SMALLINT", "TINYINT")
-    return F.when(is_number, js_number_text(value)).otherwise(value)
-
-
 def upsert_outcomes(api_requests: DataFrame) -> DataFrame:
     """Outcome of each settings write, with the text it would store."""
     r = of_route(api_requests, *SETTING_ROUTES).withColumn("key", setting_key())
@@ -392,7 +383,7 @@ def upsert_outcomes(api_requests: DataFrame) -> DataFrame:
         (_longer(F.col("key"), 100), "constraint_violation"),
         ((F.col("key") == RATE_KEY) & ~_positive_finite(value), "invalid_rate"))
     return r.select("seq", "key", reason.alias("reason"),
-                    F.when(reason.isNull(), stored_value_text()).alias("value"))
+                    F.when(reason.isNull(), sent_text("value")).alias("value"))
 
 
 def upsert_settings(settings: DataFrame, outcomes: DataFrame, now=None) -> DataFrame:

@@ -79,32 +79,25 @@ def batch_summary(spark: SparkSession, source: str, as_of=AS_OF) -> DataFrame:
 
 def run_admission(spark: SparkSession, source: str, target: str, as_of=AS_OF,
                   now=NOW) -> dict:
-    """Admit the logged payment requests, then batches, and write under ``target``:
-    ``outcomes`` (one row per request), ``batch_outcomes`` and ``ledger`` (the
-    old ledger plus the accepted payments, partitioned by month)."""
-    reqs = requests(spark, source).persist()
-    book = ledger(spark, source).persist()
-    employees = read_table(spark, source, "employees")
-    single = ops.admit_payment_requests(reqs, book, employees, as_of).persist()
-    accepted = ops.assign_ids(single.where(F.col("reason").isNull()), book, ["seq"])
-    new_rows = ops.new_payment_rows(accepted, now)
+    """Admit the logged payment requests and batches in arrival order and write under
+    ``target``: ``admissions`` (all decided rows), ``outcomes`` (one row per single
+    request), ``batch_outcomes``, ``batch_summary`` and ``ledger`` (the old ledger
+    plus the accepted payments, partitioned by month)."""
+    reqs, book = requests(spark, source), ledger(spark, source)
+    write_table(ops.admit_in_order(reqs, book, read_table(spark, source, "employees"), as_of),
+                f"{target}/admissions")
+    decided = spark.read.parquet(f"{target}/admissions")
+    single, listed = (decided.where(c) for c in ("position IS NULL", "position IS NOT NULL"))
     write_table(single.select("seq", "reason", "employee_id", "status", "type",
                               F.col("month").alias("payment_month"), "reference"),
                 f"{target}/outcomes")
-    book2 = book.unionByName(new_rows.select(*LEDGER_COLUMNS))
-    write_table(book2, f"{target}/ledger_after_requests", partition_by=["payment_month"])
-    book2 = spark.read.parquet(f"{target}/ledger_after_requests")
-    batches = ops.admit_payment_batches(reqs, book2, employees, as_of).persist()
-    accepted_b = ops.assign_ids(batches.where(F.col("reason").isNull()), book2,
-                                ["seq", "position"])
-    write_table(batches.select("seq", "position", "employee_id", "reason", "status", "reference"),
+    write_table(listed.select("seq", "position", "employee_id", "reason", "status", "reference"),
                 f"{target}/batch_outcomes")
-    write_table(ops.batch_summary(reqs, batches), f"{target}/batch_summary")
-    book3 = book2.select(*LEDGER_COLUMNS).unionByName(
-        ops.new_payment_rows(accepted_b, now).select(*LEDGER_COLUMNS))
-    write_table(book3, f"{target}/ledger", partition_by=["payment_month"])
-    result = {"requests": single.count(), "accepted": accepted.count(),
-              "batch_items": batches.count(), "batch_accepted": accepted_b.count()}
-    for df in (reqs, book, single, batches):
-        df.unpersist()
-    return result
+    write_table(ops.batch_summary(reqs, listed), f"{target}/batch_summary")
+    accepted = ops.assign_ids(decided.where("reason IS NULL"), book, ["seq", "position"])
+    write_table(book.select(*LEDGER_COLUMNS).unionByName(
+        ops.new_payment_rows(accepted, now).select(*LEDGER_COLUMNS)),
+        f"{target}/ledger", partition_by=["payment_month"])
+    return {"requests": single.count(), "accepted": single.where("reason IS NULL").count(),
+            "batch_items": listed.count(),
+            "batch_accepted": listed.where("reason IS NULL").count()}

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payweave.functions import js_number_text
+
 # camelCase body fields the service reads, and the snake_case columns they feed.
 BODY_FIELDS = {
     "employeeId": "employee_id",
@@ -94,6 +96,15 @@ def body(field: str) -> Column:
     return F.col("b").getField(field)
 
 
+def sent_text(field: str) -> Column:
+    """The text of a body field: strings as sent, numbers in shortest decimal form."""
+    value = F.try_variant_get(F.try_parse_json(F.col("body")), f"$.{field}", "variant")
+    kind = F.schema_of_variant(value)
+    is_number = kind.startswith("DECIMAL") | kind.isin("BIGINT", "INT", "DOUBLE", "FLOAT",
+                                                       "SMALLINT", "TINYINT")
+    return F.when(is_number, js_number_text(body(field))).otherwise(body(field))
+
+
 def query(field: str) -> Column:
     return F.col("q").getField(field)
 
@@ -110,7 +121,7 @@ def parse_requests(api_requests: DataFrame) -> DataFrame:
     return df.select(
         "seq", "route", "target",
         (F.col("body_ok") & F.col("query_ok")).alias("parsed"),
-        *[F.when(F.col("body_ok"), body(c)).alias(BODY_FIELDS[c]) for c in cols])
+        *[F.when(F.col("body_ok"), sent_text(c)).alias(BODY_FIELDS[c]) for c in cols])
 
 
 def split_parsed(api_requests: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -79,6 +79,7 @@ def hire_at(emp):
 
 
 def admit_requests(folder, as_of):
+    """(reason, reference) by (seq, position in its batch or None), in arrival order."""
     reqs = sorted(unique(load(folder, "api_requests"), "seq"), key=lambda r: r["seq"])
     ledger = unique(load(folder, "payments"), "id")
     employees = {e["id"]: e for e in load(folder, "employees")}
@@ -90,40 +91,51 @@ def admit_requests(folder, as_of):
         if p["reference"] and p["reference"].startswith("PAY-") and len(parts) >= 2:
             n = int(parts[2]) if len(parts) == 3 and re.fullmatch(r"[0-9]+", parts[2]) else 0
             top[parts[1]] = max(top.get(parts[1], 0), n)
-    out = {}
-    for r in reqs:
-        if r["method"] != "POST" or r["path"] != "/api/payments":
-            continue
-        b = parse_body(r["body"])
-        emp_id = integer(b.get("employeeId")) if b is not None else None
-        cfa = number(b.get("amountCFA")) if b is not None else None
-        usd = number(b.get("amountUSD")) if b is not None else None
-        date = real_date(b.get("date")) if b is not None else None
-        if b is None or not emp_id or not (cfa and cfa > 0) or not (usd and usd > 0) or not date:
-            out[r["seq"]] = ("invalid_input", None)
-            continue
-        emp = employees.get(emp_id)
-        if emp is None or emp["company_id"] is None or emp["company_id"] != r["company_id"]:
-            out[r["seq"]] = ("employee_not_found", None)
-            continue
-        h = hire_at(emp)
-        if h is not None and dt.datetime.combine(date, dt.time()) < h:
-            out[r["seq"]] = ("before_hire_date", None)
-            continue
+    def reject(r, b, listed):
+        """Why a request's shared fields, or any listed employee of a batch, fail."""
+        if b is None or not (number(b.get("amountCFA")) or 0) > 0 \
+                or not (number(b.get("amountUSD")) or 0) > 0 or not real_date(b.get("date")):
+            return "invalid_input"
+        if not listed and not integer(b.get("employeeId")):
+            return "invalid_input"
+        for e in listed or [b.get("employeeId")]:
+            emp = employees.get(integer(e))
+            if emp is None or emp["company_id"] is None or emp["company_id"] != r["company_id"]:
+                return "employee_not_found"
+        return None
+
+    def admit(b, emp_id):
+        date = real_date(b["date"])
+        hired = hire_at(employees[emp_id])
+        if hired is not None and dt.datetime.combine(date, dt.time()) < hired:
+            return "before_hire_date", None
         typ = as_text(b.get("type")) or "salary"
         month = date.strftime("%Y-%m")
         if typ == "salary" and (emp_id, month) in salaries:
-            out[r["seq"]] = ("duplicate_salary", None)
-            continue
-        sent = as_text(b.get("status"))
-        status = "pending" if date > as_of else (sent or "paid")
+            return "duplicate_salary", None
+        status = "pending" if date > as_of else (as_text(b.get("status")) or "paid")
         if typ not in ("salary", "bonus", "overtime", "custom") or \
                 status not in ("paid", "pending", "processing"):
-            out[r["seq"]] = ("constraint_violation", None)
-            continue
+            return "constraint_violation", None
         if typ == "salary":
             salaries.add((emp_id, month))
         year = str(date.year)
         top[year] = top.get(year, 0) + 1
-        out[r["seq"]] = (None, f"PAY-{year}-{top[year]:03d}")
+        return None, f"PAY-{year}-{top[year]:03d}"
+
+    out = {}
+    for r in reqs:
+        if r["method"] != "POST" or r["path"] not in ("/api/payments", "/api/payments/batch"):
+            continue
+        b = parse_body(r["body"])
+        if r["path"] == "/api/payments":
+            reason = reject(r, b, [])
+            out[r["seq"], None] = (reason, None) if reason else admit(b, integer(b["employeeId"]))
+            continue
+        listed = b.get("employeeIds") if b is not None else None
+        if not isinstance(listed, list):
+            continue
+        refused = listed and reject(r, b, listed)
+        for i, e in enumerate(listed):
+            out[r["seq"], i] = ("batch_rejected", None) if refused else admit(b, integer(e))
     return out

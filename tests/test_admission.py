@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from payweave.plans import admission as jobs
@@ -8,21 +9,31 @@ from tests.compare import assert_same
 from tests.sequential_model import admit_requests
 
 
-def test_admission_equals_sequential_model(spark, sf):
-    got = {r["seq"]: (r["reason"], r["reference"])
-           for r in jobs.admit_payment_requests(spark, sf).collect()}
-    want = admit_requests(sf, AS_OF)
+def _admitted(spark, folder):
+    single = jobs.admit_payment_requests(spark, folder).collect()
+    listed = jobs.admit_payment_batches(spark, folder).collect()
+    return {(r["seq"], None): (r["reason"], r["reference"]) for r in single} \
+        | {(r["seq"], r["position"]): (r["reason"], r["reference"]) for r in listed}
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_admission_equals_sequential_model(spark, data_root, name):
+    folder = f"{data_root}/{name}"
+    got, want = _admitted(spark, folder), admit_requests(folder, AS_OF)
     assert got.keys() == want.keys()
     diff = {k: (got[k], want[k]) for k in got if got[k] != want[k]}
     assert not diff, list(diff.items())[:10]
+    assert any(k[1] is not None and v[0] is None for k, v in want.items())
 
 
-def test_admission_on_odd_rows(spark, data_root):
-    folder = f"{data_root}/odd"
-    got = {r["seq"]: (r["reason"], r["reference"])
-           for r in jobs.admit_payment_requests(spark, folder).collect()}
-    want = admit_requests(folder, AS_OF)
-    assert got == want
+def test_written_ledger_holds_every_accepted_payment_once(spark, tiny, tmp_path):
+    done = jobs.run_admission(spark, tiny, f"{tmp_path}/out")
+    book = spark.read.parquet(f"{tmp_path}/out/ledger")
+    old = spark.read.parquet(f"{tiny}/payments.parquet").select("id").distinct()
+    assert book.count() == book.select("id").distinct().count() \
+        == old.count() + done["accepted"] + done["batch_accepted"]
+    want = {v[1] for v in admit_requests(tiny, AS_OF).values() if v[1]}
+    assert {r[0] for r in book.join(old, "id", "left_anti").select("reference").collect()} == want
 
 
 def test_assign_ids_matches_sql(spark, sf):
