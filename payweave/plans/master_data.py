@@ -17,6 +17,19 @@ def _t(spark, source, name):
     return read_table(spark, source, name)
 
 
+def _with_new_rows(table: DataFrame, rows: DataFrame, now) -> DataFrame:
+    """``table`` and the new ``rows``, created at ``now``; columns they lack are null."""
+    ts = F.lit(now).cast("timestamp")
+    rows = rows.withColumn("created_at", ts).withColumn("updated_at", ts)
+    return table.unionByName(rows.select(*[c for c in table.columns if c in rows.columns]),
+                             allowMissingColumns=True)
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    write_table(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 def validate_employee_requests(spark: SparkSession, source: str) -> DataFrame:
     """Blank required fields of employee requests."""
     return ops.validate_employee_requests(requests(spark, source))
@@ -136,6 +149,20 @@ def create_companies(spark: SparkSession, source: str) -> DataFrame:
     return ops.create_companies(requests(spark, source), _t(spark, source, "users"))
 
 
+def run_create_companies(spark: SparkSession, source: str, target: str, now=NOW) -> dict:
+    """Write one outcome per request, the companies with the new ones, and the users,
+    whose callers now belong to the company they created."""
+    users, companies = _t(spark, source, "users"), _t(spark, source, "companies")
+    out = _written(create_companies(spark, source), f"{target}/outcomes")
+    made = assign_ids(out.where("reason IS NULL"), companies, ["seq"])
+    write_table(_with_new_rows(companies, made, now), f"{target}/companies")
+    owners = made.select(F.col("user_id").alias("id"), F.col("id").alias("_new_company"))
+    write_table(users.join(owners, "id", "left").withColumn(
+        "company_id", F.coalesce("_new_company", "company_id")).select(*users.columns),
+        f"{target}/users")
+    return {"created": made.count()}
+
+
 def update_companies(spark: SparkSession, source: str) -> DataFrame:
     """Outcome of each company replacement by a member."""
     return ops.update_companies(requests(spark, source), _t(spark, source, "users"),
@@ -143,6 +170,15 @@ def update_companies(spark: SparkSession, source: str) -> DataFrame:
                                                                        "reason")
 
 
+def run_update_companies(spark: SparkSession, source: str, target: str, now=NOW) -> dict:
+    """Write one outcome per request and the companies with the winning replacements."""
+    companies = _t(spark, source, "companies")
+    out = _written(ops.update_companies(requests(spark, source), _t(spark, source, "users"),
+                                        companies), f"{target}/outcomes")
+    write_table(ops.replaced_companies(companies, out, now), f"{target}/companies")
+    return {"replaced": out.where("reason IS NULL").count()}
+
+
 # Companies removed by the default deletion run.
 DELETED_COMPANIES = (2, 5, 999999)
 
@@ -166,12 +202,35 @@ UNION ALL SELECT 'employee', id, CASE WHEN company_id IN {DELETED_COMPANIES} THE
 """
 
 
+def run_delete_companies(spark: SparkSession, source: str, target: str,
+                         company_ids=DELETED_COMPANIES) -> None:
+    """Write companies, users and employees as they are after removing companies."""
+    names = ("companies", "users", "employees")
+    for name, table in zip(names, ops.delete_companies(*[_t(spark, source, n) for n in names],
+                                                       list(company_ids))):
+        write_table(table, f"{target}/{name}")
+
+
 def register_users(spark: SparkSession, source: str) -> DataFrame:
     """Outcome of each user registration."""
     return ops.register_users(requests(spark, source), _t(spark, source, "users")) \
         .select("seq", "email", "reason", "creates_company")
 
 
+def run_register_users(spark: SparkSession, source: str, target: str, now=NOW) -> dict:
+    """Write one outcome per registration, and users and companies with the new ones."""
+    users, companies = _t(spark, source, "users"), _t(spark, source, "companies")
+    out = _written(ops.register_users(requests(spark, source), users), f"{target}/outcomes")
+    made = assign_ids(out.where("creates_company"), companies, ["seq"])
+    write_table(_with_new_rows(companies, made.select(
+        "id", F.col("company_name").alias("name"),
+        F.nullif("company_address", F.lit("")).alias("address")), now), f"{target}/companies")
+    people = assign_ids(out.where("reason IS NULL"), users, ["seq"]) \
+        .join(made.select("seq", F.col("id").alias("company_id")), "seq", "left")
+    write_table(_with_new_rows(users, people, now), f"{target}/users")
+    return {"users_created": people.count(), "companies_created": made.count()}
+
+
 def update_profiles(spark: SparkSession, source: str) -> DataFrame:
     """Outcome of each profile replacement."""
     return ops.update_profiles(requests(spark, source), _t(spark, source, "users")) \
@@ -205,6 +264,14 @@ def delete_settings(spark: SparkSession, source: str) -> DataFrame:
     return ops.delete_settings(requests(spark, source), _t(spark, source, "app_settings"))
 
 
+def run_delete_settings(spark: SparkSession, source: str, target: str) -> dict:
+    """Write one outcome per deletion and the settings table without the deleted keys."""
+    out = _written(delete_settings(spark, source), f"{target}/outcomes")
+    write_table(_t(spark, source, "app_settings").join(out.where("deleted"), "key", "left_anti"),
+                f"{target}/settings")
+    return {"deleted": out.where("deleted").count()}
+
+
 DELETE_SETTINGS_SQL = """
 WITH r AS (SELECT DISTINCT seq, substr(path, 15) AS key FROM api_requests
            WHERE method = 'DELETE' AND path LIKE '/api/settings/_%'),

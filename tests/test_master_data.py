@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from payweave import schemas
 from payweave.operators import master_data as ops
 from payweave.plans import master_data as jobs
 from tests.compare import assert_same
@@ -95,3 +96,77 @@ def test_delete_companies_laws(spark, sf):
     assert out.where(F.col("company_id").isin(1, 2)).count() == 0
     users = spark.read.parquet(f"{sf}/users.parquet").count()
     assert out.where("kind = 'user'").count() == users
+
+
+@pytest.fixture
+def company_tables(spark, tmp_path):
+    """A folder with two users, one company and made-up requests, and a place for results."""
+    old = dt.datetime(2024, 1, 1)
+    tables = {
+        "users": [(1, "A", "B", "a@x.io", None, 7, old, old), (2, "C", "D", "c@x.io", None, None, old, old)],
+        "companies": [(7, "Seven", "Road 1", None, None, old, old)],
+        "employees": [(4, 7, "E", None, None, "p", "CDI", None, None, None, old, old)],
+        "app_settings": [("exchange-rate", "1", old), ("kept", "2", old)],
+    }
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, schemas.TABLES[name]).write.parquet(f"{tmp_path}/in/{name}.parquet")
+    register = '{"firstName": "N", "lastName": "M", "email": "%s", "companyName": "%s"}'
+    _reqs(spark, [
+        (2, None, "POST", "/api/companies", '{"name": "New", "address": ""}'),
+        (2, None, "POST", "/api/companies", '{"name": "Again"}'),
+        (1, 7, "PUT", "/api/companies/7", '{"name": "First"}'),
+        (1, 7, "PUT", "/api/companies/7", '{"name": "Last", "phone": "12"}'),
+        (None, None, "POST", "/api/auth/register", register % ("n@x.io", "")),
+        (None, None, "POST", "/api/auth/register", register % ("m@x.io", "Firm")),
+        (None, None, "POST", "/api/auth/register", register % ("m@x.io", "Other")),
+        (1, 7, "DELETE", "/api/settings/exchange-rate", None),
+    ]).write.parquet(f"{tmp_path}/in/api_requests.parquet")
+    return f"{tmp_path}/in", f"{tmp_path}/out"
+
+
+def _rows(spark, path, *columns):
+    return sorted(tuple(r) for r in spark.read.parquet(path).select(*columns).collect())
+
+
+def test_created_companies_are_written_with_their_owner(spark, company_tables):
+    source, out = company_tables
+    assert jobs.run_create_companies(spark, source, out, T) == {"created": 1}
+    new = spark.read.parquet(f"{out}/companies").where("id = 8").first()
+    assert (new.name, new.address, new.created_at) == ("New", None, T)
+    assert _rows(spark, f"{out}/users", "id", "company_id") == [(1, 7), (2, 8)]
+
+
+def test_last_company_replacement_is_written(spark, company_tables):
+    source, out = company_tables
+    assert jobs.run_update_companies(spark, source, out, T) == {"replaced": 1}
+    row = spark.read.parquet(f"{out}/companies").first()
+    assert (row.id, row.name, row.address, row.phone, row.updated_at) == (7, "Last", None, "12", T)
+
+
+def test_registered_users_join_the_company_they_name(spark, company_tables):
+    source, out = company_tables
+    assert jobs.run_register_users(spark, source, out, T) == {"users_created": 2,
+                                                              "companies_created": 1}
+    users = {r.email: (r.id, r.company_id) for r in spark.read.parquet(f"{out}/users").collect()}
+    assert users == {"a@x.io": (1, 7), "c@x.io": (2, None), "n@x.io": (3, None), "m@x.io": (4, 8)}
+    assert _rows(spark, f"{out}/companies", "id", "name") == [(7, "Seven"), (8, "Firm")]
+
+
+def test_deleted_settings_and_companies_are_gone_from_the_written_tables(spark, company_tables):
+    source, out = company_tables
+    assert jobs.run_delete_settings(spark, source, f"{out}/s") == {"deleted": 1}
+    assert _rows(spark, f"{out}/s/settings", "key", "value") == [("kept", "2")]
+    jobs.run_delete_companies(spark, source, f"{out}/c", [7])
+    assert spark.read.parquet(f"{out}/c/companies").count() == 0
+    assert _rows(spark, f"{out}/c/employees", "id", "company_id") == [(4, None)]
+    users = spark.read.parquet(f"{out}/c/users")
+    assert users.count() == 2 and users.where("company_id IS NOT NULL").count() == 0
+
+
+def test_request_numbers_are_in_shortest_form_and_text_is_as_sent(spark):
+    from payweave.sources.requests import parse_requests
+    reqs = _reqs(spark, [(1, 1, "POST", "/api/payments", '{"amountCFA": 238.0, "amountUSD": "238.0", '
+                                                         '"employeeId": 12345678.5, "type": 0.0005}')])
+    row = parse_requests(reqs).first()
+    assert (row.amount_cfa, row.amount_usd, row.employee_id, row.type) == \
+        ("238", "238.0", "12345678.5", "0.0005")
