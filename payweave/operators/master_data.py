@@ -9,12 +9,13 @@ rule is decided by aggregation per key, never by a window over a group.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payweave.functions import (blank, number_or_null, reason_chain, strict_date,
                                 strict_int)
 from payweave.schemas import CONTRACTS, USD
+from payweave.session import stored
 from payweave.sources.requests import body, of_route, routed, sent_text
 
 _SPACE_OR_AT = r"[^\s\p{Z}\x{FEFF}@]"
@@ -334,31 +335,72 @@ def register_users(api_requests: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def update_profiles(api_requests: DataFrame, users: DataFrame) -> DataFrame:
-    """Outcome of each profile replacement of the caller."""
+    """Outcome of each profile replacement of the caller, applied in arrival order.
+
+    An email is taken while another user holds it, and free once that user changed to
+    another one.
+    """
     r = of_route(api_requests, "PUT /api/auth/profile").select(
         "seq", "user_id", "body_ok", *_user_fields())
-    known = users.select(F.col("id").alias("user_id"), F.lit(True).alias("_known"))
+    known = users.select(F.col("id").alias("user_id"), F.col("email").alias("first_email"),
+                         F.lit(True).alias("_known"))
     df = r.join(known, "user_id", "left").withColumn("_pre", reason_chain(
         (_user_invalid(), "invalid_input"),
         (F.col("_known").isNull(), "user_not_found"),
         (_user_constraint(), "constraint_violation")))
-    first_per_user = df.where(F.col("_pre").isNull()).groupBy("user_id") \
-        .agg(F.min("seq").alias("_first_user"))
-    df = df.join(first_per_user, "user_id", "left").withColumn(
-        "_pre", F.when(F.col("_pre").isNull() & (F.col("seq") != F.col("_first_user")),
-                       F.lit("repeated_target")).otherwise(F.col("_pre")))
-    holders = users.groupBy("email").agg(F.min("id").alias("_h1"), F.max("id").alias("_h2"))
-    df = df.join(holders, "email", "left")
-    other_holds = F.coalesce((F.col("_h1") != F.col("user_id"))
-                             | (F.col("_h2") != F.col("user_id")), F.lit(False))
-    df = df.withColumn("_other", other_holds)
-    first = df.where(F.col("_pre").isNull() & ~F.col("_other")).groupBy("email") \
-        .agg(F.min("seq").alias("_first"))
-    df = df.join(first, "email", "left")
-    reason = F.when(F.col("_pre").isNotNull(), F.col("_pre")).when(
-        F.col("_other") | (F.col("seq") != F.col("_first")), F.lit("email_taken"))
-    return df.select("seq", "user_id", reason.alias("reason"), "first_name", "last_name",
-                     "email", "phone")
+    taken = _taken_emails(df.where(F.col("_pre").isNull())
+                          .select("seq", "user_id", "email", "first_email"), users)
+    reason = F.coalesce("_pre", F.when(F.col("taken"), F.lit("email_taken")))
+    return df.join(taken.select("seq", "taken"), "seq", "left").select(
+        "seq", "user_id", reason.alias("reason"), "first_name", "last_name", "email",
+        _empty_to_null(F.col("phone")).alias("phone"))
+
+
+def _taken_emails(changes: DataFrame, users: DataFrame) -> DataFrame:
+    """``changes(seq, user_id, email, first_email)`` with ``taken``: another user holds the email.
+
+    Whether a change is accepted depends on earlier ones only. All count as accepted at
+    first and are judged again until nothing changes; the earliest ones are right after
+    each pass, so the passes end. The holders of an email are a running sum of those who
+    took it and those who gave it up.
+    """
+    def before(key, *order):
+        return Window.partitionBy(key).orderBy(*order) \
+            .rowsBetween(Window.unboundedPreceding, -1)
+
+    state = stored(changes.withColumn("taken", F.lit(False)), "profile-changes")
+    at_first = users.join(state.select("email").distinct(), "email", "left_semi") \
+        .groupBy("email").agg(F.count("*").alias("holders"))
+    while True:
+        accepted = F.when(~F.col("taken"), F.col("email"))
+        held = F.coalesce(F.last(accepted, ignorenulls=True).over(before("user_id", "seq")),
+                          "first_email")
+        state = state.withColumn("held", held)
+        moves = state.where("not taken").select("seq", F.lit(True).alias("is_move"), F.inline(F.array(
+            F.struct(F.col("email").alias("email"), F.lit(1).alias("holders")),
+            F.struct(F.col("held").alias("email"), F.lit(-1).alias("holders")))))
+        events = state.withColumn("is_move", F.lit(False)) \
+            .unionByName(moves, allowMissingColumns=True) \
+            .unionByName(at_first.withColumn("is_move", F.lit(True)), allowMissingColumns=True)
+        others = F.coalesce(F.sum("holders").over(before("email", "seq", "is_move")), F.lit(0)) \
+            - F.col("held").eqNullSafe(F.col("email")).cast("int")
+        judged = stored(events.withColumn("now_taken", others > 0).where("not is_move").select(
+            "seq", "user_id", "email", "first_email", F.col("now_taken").alias("taken"),
+            (F.col("now_taken") != F.col("taken")).alias("changed")), "profile-changes")
+        state = judged.drop("changed")
+        if judged.where("changed").isEmpty():
+            return state
+
+
+def replaced_profiles(users: DataFrame, outcomes: DataFrame, now) -> DataFrame:
+    """Users with their last accepted profile and ``updated_at`` refreshed."""
+    fields = ["first_name", "last_name", "email", "phone"]
+    last = outcomes.where(F.col("reason").isNull()).groupBy(F.col("user_id").alias("id")) \
+        .agg(F.max_by(F.struct(*fields), "seq").alias("_new"))
+    hit = F.col("_new").isNotNull()
+    new = {c: F.when(hit, F.col("_new").getField(c)).otherwise(F.col(c)) for c in fields}
+    new["updated_at"] = F.when(hit, F.lit(now).cast("timestamp")).otherwise(F.col("updated_at"))
+    return users.join(last, "id", "left").withColumns(new).select(*users.columns)
 
 
 def email_conflicts(api_requests: DataFrame, users: DataFrame) -> DataFrame:

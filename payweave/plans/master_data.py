@@ -237,6 +237,14 @@ def update_profiles(spark: SparkSession, source: str) -> DataFrame:
         .select("seq", "user_id", "reason")
 
 
+def run_update_profiles(spark: SparkSession, source: str, target: str, now=NOW) -> dict:
+    """Write one outcome per profile replacement and the users with their new profiles."""
+    users = _t(spark, source, "users")
+    out = _written(ops.update_profiles(requests(spark, source), users), f"{target}/outcomes")
+    write_table(ops.replaced_profiles(users, out, now), f"{target}/users")
+    return {"accepted": out.where("reason IS NULL").count()}
+
+
 def email_conflicts(spark: SparkSession, source: str) -> DataFrame:
     """Registration and profile requests whose email belongs to another user."""
     return ops.email_conflicts(requests(spark, source), _t(spark, source, "users"))

@@ -1,4 +1,5 @@
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -170,3 +171,31 @@ def test_request_numbers_are_in_shortest_form_and_text_is_as_sent(spark):
     row = parse_requests(reqs).first()
     assert (row.amount_cfa, row.amount_usd, row.employee_id, row.type) == \
         ("238", "238.0", "12345678.5", "0.0005")
+
+
+def test_profile_changes_equal_a_replay_one_by_one(spark, tmp_path):
+    # Made-up users and requests; two users share an email from the start.
+    rng = random.Random(5)
+    old = dt.datetime(2024, 1, 1)
+    held = {i: f"e{min(i, 6)}@x.io" for i in range(1, 8)}
+    wanted = [(rng.randint(1, 8), f"e{rng.randint(1, 9)}@x.io") for _ in range(150)]
+    spark.createDataFrame([(i, "A", "B", e, "1", None, old, old) for i, e in held.items()],
+                          schemas.USERS).write.parquet(f"{tmp_path}/users.parquet")
+    _reqs(spark, [(u, None, "PUT", "/api/auth/profile",
+                   '{"firstName": "C", "lastName": "D", "email": "%s", "phone": ""}' % e)
+                  for u, e in wanted]).write.parquet(f"{tmp_path}/api_requests.parquet")
+    want, changed = {}, set()
+    for seq, (user, email) in enumerate(wanted, 1):
+        if user not in held:
+            want[seq] = "user_not_found"
+        elif any(e == email and u != user for u, e in held.items()):
+            want[seq] = "email_taken"
+        else:
+            want[seq], held[user] = None, email
+            changed.add(user)
+    jobs.run_update_profiles(spark, str(tmp_path), f"{tmp_path}/out", T)
+    got = spark.read.parquet(f"{tmp_path}/out/outcomes").collect()
+    assert {r.seq: r.reason for r in got} == want
+    users = spark.read.parquet(f"{tmp_path}/out/users").collect()
+    assert {u.id: u.email for u in users} == held
+    assert {u.id for u in users if u.phone is None and u.updated_at == T} == changed
