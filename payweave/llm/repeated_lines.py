@@ -3,9 +3,9 @@
 Each line is parsed by a tree of fixed depth: its number of words, then its leading
 words. Fields that vary (anything with a digit, an address or a link) and all that
 follows the leading words are left open, so one leaf is one template. A template
-that stands between different neighbours in several places is boilerplate: it stays
-in its first document and goes from all others. Copies of whole documents repeat
-their lines between the same neighbours and are left alone.
+that several documents with different texts hold is boilerplate: it stays in its first
+document and goes from all others. Copies of a whole document count as one, so copying
+alone makes no line boilerplate.
 
 Everything is made of DataFrame functions.
 """
@@ -19,7 +19,7 @@ from payweave.llm.common import stored
 
 LEADING_WORDS = 8
 MIN_WORDS = 5
-MIN_PLACES = 3
+MIN_DOCUMENTS = 3
 VARIABLE_FIELD = r"\S*[0-9@]\S*|\S+://\S*"
 
 
@@ -31,14 +31,14 @@ def template_of(line: Column, leading_words: int = LEADING_WORDS) -> Column:
     return F.xxhash64(words, lead)
 
 
-def remove_repeated_lines(docs: DataFrame, min_places: int = MIN_PLACES,
+def remove_repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS,
                           min_words: int = MIN_WORDS) -> DataFrame:
     """``docs(doc_id, text, ...)`` with its own columns, less the lines that recur.
 
-    A template of at least ``min_words`` words goes if it has ``min_places`` or more
-    different pairs of neighbouring lines. A document may lose all its lines and
-    then has an empty text. Rows without doc_id or text stay as they are and don't
-    count; rows that share a doc_id count as one document.
+    A template of at least ``min_words`` words goes if ``min_documents`` or more
+    documents hold it, of which those with equal texts count once. A document may
+    lose all its lines and then has an empty text. Rows without doc_id or text stay
+    as they are and don't count; rows that share a doc_id count as one document.
     """
     line_text = F.split("text", "\n")
     templates = F.transform(line_text, lambda line: F.when(
@@ -46,14 +46,12 @@ def remove_repeated_lines(docs: DataFrame, min_places: int = MIN_PLACES,
             F.size(F.split(F.substring_index(F.btrim(line), " ", min_words), " ")) >= min_words,
             template_of(line))))
     lines = stored(docs.where("doc_id is not null and text is not null").select(
-        "doc_id", templates.alias("all")).select("doc_id", F.posexplode("all").alias("at", "line"),
-                                                 "all")
-        .select("doc_id", "line", F.xxhash64(F.get("all", F.col("at") - 1),
-                                             F.get("all", F.col("at") + 1)).alias("place"))
+        "doc_id", F.xxhash64("text").alias("whole"), F.explode(templates).alias("line"))
         .where("line is not null"), "line-templates")
-    repeated = lines.groupBy("line", "place").agg(F.min("doc_id").alias("first_id")) \
-        .groupBy("line").agg(F.count("*").alias("places"), F.min("first_id").alias("first_id")) \
-        .where(F.col("places") >= min_places)
+    repeated = lines.groupBy("line", "whole").agg(F.min("doc_id").alias("first_id")) \
+        .groupBy("line").agg(F.count_distinct("first_id").alias("documents"),
+                             F.min("first_id").alias("first_id")) \
+        .where(F.col("documents") >= min_documents)
     gone = lines.join(repeated, "line").where("doc_id > first_id").groupBy("doc_id") \
         .agg(F.collect_set("line").alias("gone")) \
         .select(F.col("doc_id").alias("_gone_id"), F.col("gone").alias("_gone_lines"))

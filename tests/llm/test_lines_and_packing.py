@@ -28,6 +28,19 @@ def test_notices_go_and_copies_stay(spark):
     assert remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_passages_go_whatever_stands_around_their_lines(spark):
+    rng, words = random.Random(5), word_list(5)
+    passage = [text_of(rng, words, 12) for _ in range(5)]
+    alone = text_of(rng, words, 14)
+    own = [[text_of(rng, words, 10) for _ in range(2)] for _ in range(4)]
+    rows = [(i, "\n".join([a, *passage, b, "", alone, ""])) for i, (a, b) in enumerate(own)]
+    rows += [(4, rows[3][1]), (5, f"{own[0][0]}\nOther"), (6, own[1][0]), (7, own[1][0])]
+    found = remove_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    found = {r.doc_id: r.text for r in found.collect()}
+    left = {i: "\n".join([*own[min(i, 3)], "", ""]) for i in range(1, 5)}
+    assert found == dict(rows) | left
+
+
 def test_sequences_hold_no_conflicts(spark):
     rng = random.Random(12)
     rows = [(i, "x" * rng.choice([0, 3, 80, 900, 5000]), rng.choice(["hot", "hot", "b", "c", None]))
