@@ -16,6 +16,7 @@ from payweave.llm.near_duplicates import find_near_duplicates
 from payweave.llm.packing import pack_documents
 from payweave.llm.queries import TOXIC_FROM, toxicity_lexicon
 from payweave.llm.repeated_lines import remove_repeated_lines
+from payweave.llm.tokenizer import token_count
 from payweave.llm.toxicity import toxicity_score
 
 
@@ -46,7 +47,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The training sequence and place of each document."""
     use_small_batches(spark)
-    return pack_documents(docs)
+    return pack_documents(docs, tokens=token_count(spark))
 
 
 def _without(docs, rejected):

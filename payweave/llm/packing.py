@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payweave.llm.common import stored
+
 CAPACITY = 4096
 SHARD_PIECES = 4096
 BYTES_PER_TOKEN = 4
@@ -33,10 +35,11 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY, tokens: Column | N
     """
     tokens = F.ceil(F.octet_length("text") / BYTES_PER_TOKEN) if tokens is None else tokens
     cluster = F.when(F.col("text").isNotNull(), F.xxhash64("text")) if cluster is None else cluster
-    pieces = docs.select(
+    # Counting tokens is the costly part, so lengths are kept: the pieces are read twice.
+    pieces = stored(docs.select(
         "doc_id", F.col("source").cast("string").alias("source"),
         cluster.cast("string").alias("cluster"),
-        F.coalesce(tokens, F.lit(0)).cast("bigint").alias("tokens"))
+        F.coalesce(tokens, F.lit(0)).cast("bigint").alias("tokens")), "lengths")
     pieces = pieces.withColumn("piece", F.explode(F.sequence(
         F.lit(0), F.greatest(F.lit(0), F.ceil(F.col("tokens") / capacity) - 1).cast("int")))) \
         .withColumn("n_tokens", F.least(F.lit(capacity), F.col("tokens")

@@ -14,6 +14,7 @@ from payweave.llm.packing import pack_documents
 from payweave.llm.quality import learn_rules, text_statistics
 from payweave.llm.repeated_lines import remove_repeated_lines
 from payweave.llm.secret_scan import find_secrets
+from payweave.llm.tokenizer import token_count
 from payweave.llm.toxicity import Lexicon, learn_lexicon, toxicity_score
 
 TOXIC_FROM = 0.5
@@ -57,7 +58,7 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The training sequence and place of all documents."""
-    return pack_documents(corpus_table(spark, folder, "documents"))
+    return pack_documents(corpus_table(spark, folder, "documents"), tokens=token_count(spark))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

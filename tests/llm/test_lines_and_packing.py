@@ -1,9 +1,11 @@
+import base64
 import random
 
 import pytest
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, pack, run
 from payweave.llm.packing import pack_documents
+from payweave.llm.queries import packed_documents
 from payweave.llm.repeated_lines import remove_repeated_lines
 from tests.llm.corpus import edited, text_of, word_list
 
@@ -66,6 +68,18 @@ def test_sequences_hold_no_conflicts(spark):
     assert pack_documents(docs.limit(0)).count() == 0
 
 
+def test_lengths_are_tokens_of_the_vocabulary(spark, tmp_path, monkeypatch):
+    tokens = [bytes([i]) for i in range(256)] + [b"ab", b"abab"]  # a made-up vocabulary
+    (tmp_path / "byte_bpe_50k.tiktoken").write_bytes(
+        b"".join(base64.b64encode(t) + b" %d\n" % i for i, t in enumerate(tokens)))
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    rows = [(1, "abab ab", "a"), (2, "xyz", "b"), (3, "é", "c"), (4, "", "d"), (5, None, "e")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    for placed in (packed_documents(spark, str(tmp_path)), pack(spark, docs, str(tmp_path))):
+        assert {r.doc_id: r.n_tokens for r in placed.collect()} == {1: 3, 2: 3, 3: 2, 4: 0, 5: 0}
+
+
 @pytest.fixture(scope="module")
 def corpus(spark, tmp_path_factory):
     """A folder of tables with toxic, copied and contaminated documents among clean ones."""
