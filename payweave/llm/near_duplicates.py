@@ -207,9 +207,9 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     step = 0
     while len(rows):
         step += 1
-        odd, shift = mix(np.array([2 * step, 2 * step + 1], np.uint64)).astype(np.int64)
-        source = (columns * (odd | 1) + shift) & (REGISTERS - 1)
-        source = mix(source.astype(np.uint64) + np.uint64(step)).astype(np.int64) & (REGISTERS - 1)
+        # Every bucket draws anew in each step, so all filled ones are copied equally often.
+        draw = mix(columns.astype(np.uint64) + np.uint64(step * REGISTERS))
+        source = (mix(draw + np.uint64(1)) >> np.uint64(64 - bits)).astype(np.int64)
         good = filled[rows, source]
         out[rows[good], columns[good]] = found[rows[good], source[good]]
         rows, columns = rows[~good], columns[~good]
