@@ -19,6 +19,9 @@ from payweave.llm.repeated_lines import remove_repeated_lines
 from payweave.llm.tokenizer import token_count
 from payweave.llm.toxicity import toxicity_score
 
+#: Shared shingles, in percent of all, from which two documents are near duplicates here.
+NEAR_DUPLICATE_PERCENT = 80
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity lexicon does not reject."""
@@ -35,7 +38,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates."""
     use_small_batches(spark)
-    return _without(docs, find_near_duplicates(docs).where("not kept"))
+    return _without(docs, find_near_duplicates(docs, percent=NEAR_DUPLICATE_PERCENT)
+                    .where("not kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

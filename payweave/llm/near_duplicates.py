@@ -18,6 +18,7 @@ Groups of copies stay cheap without dropping a link:
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,8 +36,8 @@ SIMILARITY_PERCENT = 85
 REGISTERS = 512
 MANTISSA_BITS = 9
 BAND_ROWS = 8
-#: 48 bands of 8 registers miss a pair of similarity 0.85 once in four million.
-BANDS = 48
+#: Bands miss a pair that is just similar enough once in so many times.
+PAIRS_PER_MISS = 4e6
 #: A shingle is rare if no more documents than this hold it, of those still to be compared.
 RARE_IN = 16
 #: Standard deviations by which an estimate may fall short before a pair is given up.
@@ -77,7 +78,7 @@ def find_near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT,
 def _links_between_sets(docs, sets, percent, shingle_words):
     """Links (a, b) that join all documents with different sets that belong together."""
     bands = sets.select("doc_id", "n_shingles", "registers") \
-        .mapInArrow(_band_keys, "band bigint, doc_id bigint")
+        .mapInArrow(_band_keys(band_registers(percent)), "band bigint, doc_id bigint")
     met = bands.groupBy("band").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")) \
         .where("lo < hi").select("band")
     bands = stored(bands.join(met, "band").distinct(), "bands")
@@ -226,16 +227,34 @@ def estimated_similarity(one: np.ndarray, two: np.ndarray) -> float:
     return max(0.0, (float((one == two).mean()) - chance) / (1 - chance))
 
 
-def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    weight = mix(np.arange(1, 3, dtype=np.uint64)) | np.uint64(1)
-    for batch in _small(batches):
-        registers = np.frombuffer(b"".join(batch.column("registers").to_pylist()), np.uint64)
-        registers = registers.reshape(batch.num_rows, REGISTERS // BAND_ROWS, BAND_ROWS // 4)
-        keys = mix((mix(registers[:, :BANDS]) * weight).sum(axis=2, dtype=np.uint64)
-                   + np.arange(BANDS, dtype=np.uint64))
-        ids = np.repeat(batch.column("doc_id").to_numpy(), BANDS)
-        yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(ids)],
-                                         ["band", "doc_id"])
+def band_registers(percent: int) -> np.ndarray:
+    """The registers of each band: 48 bands for a similarity of 85 %, more for a lower one.
+
+    The first bands share no register; each further round deals all registers anew.
+    """
+    missed = 1 - (min(percent, 99) / 100) ** BAND_ROWS
+    bands = math.ceil(math.log(PAIRS_PER_MISS) / -math.log(missed))
+    rounds = -(-bands * BAND_ROWS // REGISTERS)
+    dealt = [np.arange(REGISTERS)] + [np.argsort(mix(np.arange(REGISTERS, dtype=np.uint64)
+                                                     + np.uint64(i * REGISTERS)))
+                                      for i in range(1, rounds)]
+    return np.concatenate(dealt).reshape(-1, BAND_ROWS)[:bands]
+
+
+def _band_keys(bands):
+    def key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weight = mix(np.arange(1, 3, dtype=np.uint64)) | np.uint64(1)
+        for batch in _small(batches):
+            registers = np.frombuffer(b"".join(batch.column("registers").to_pylist()), np.uint16)
+            registers = registers.reshape(batch.num_rows, REGISTERS)[:, bands.ravel()]
+            registers = np.ascontiguousarray(registers).view(np.uint64)
+            registers = registers.reshape(batch.num_rows, len(bands), BAND_ROWS // 4)
+            keys = mix((mix(registers) * weight).sum(axis=2, dtype=np.uint64)
+                       + np.arange(len(bands), dtype=np.uint64))
+            ids = np.repeat(batch.column("doc_id").to_numpy(), len(bands))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys.ravel().view(np.int64)), pa.array(ids)], ["band", "doc_id"])
+    return key
 
 
 def _shingler(shingle_words):

@@ -3,7 +3,7 @@ import random
 
 import pytest
 
-from corpus_pipeline import STAGES, pack, run
+from corpus_pipeline import STAGES, drop_near_duplicates, pack, run
 from payweave.llm.packing import pack_documents
 from payweave.llm.queries import packed_documents
 from payweave.llm.repeated_lines import remove_repeated_lines
@@ -105,6 +105,16 @@ def test_pipeline_keeps_clean_documents_only(spark, corpus):
     assert {r.doc_id for r in run(spark, folder).collect()} == clean
 
 
+def test_pipeline_drops_documents_that_are_four_fifths_alike(spark):
+    words = [f"w{i}" for i in range(100)]
+    near, far = list(words), list(words)
+    near[30] = near[60] = "x"  # 86 of 106 shingles are shared
+    far[20] = far[40] = far[60] = "y"  # 81 of 111
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate([words, near, far])],
+                                 "doc_id bigint, text string")
+    assert {r.doc_id for r in drop_near_duplicates(spark, docs, "").collect()} == {0, 2}
+
+
 def test_stages_take_empty_tables_and_keep_the_columns(spark, corpus):
     docs = spark.read.parquet(f"{corpus[0]}/documents.parquet")
     for _, stage in STAGES[:-1]:

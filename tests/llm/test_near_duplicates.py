@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from payweave.llm.components import connected_components
-from payweave.llm.near_duplicates import (BAND_ROWS, BANDS, ESTIMATE_SLACK, REGISTERS,
+from payweave.llm.near_duplicates import (ESTIMATE_SLACK, REGISTERS, band_registers,
                                           estimated_similarity, find_near_duplicates, signatures)
 from tests.llm.corpus import edited, text_of, word_list
 
@@ -62,17 +62,18 @@ def test_estimate_is_close_to_the_similarity(share):
     assert abs(estimated_similarity(*found) - len(both) / (len(both) + len(one) + len(two))) < 0.1
 
 
+@pytest.mark.parametrize("percent", [80, 85])
 @pytest.mark.parametrize("union", [7, 14, 20, 40, 67])
-def test_short_texts_above_the_similarity_are_not_given_up(union):
-    rng, shared = np.random.default_rng(union), -(-85 * union // 100)
+def test_short_texts_above_the_similarity_are_not_given_up(union, percent):
+    rng, shared = np.random.default_rng(union), -(-percent * union // 100)
     wholes = [np.unique(rng.integers(0, 2**63, union, dtype=np.uint64) * np.uint64(2))
               for _ in range(2000)]
     parts = [np.sort(rng.permutation(s)[:shared]) for s in wholes]
     one, two = signatures(wholes), signatures(parts)
-    least = 0.85 - ESTIMATE_SLACK * (0.85 * 0.15 / REGISTERS) ** 0.5
+    wanted = percent / 100
+    least = wanted - ESTIMATE_SLACK * (wanted * (1 - wanted) / REGISTERS) ** 0.5
     assert min(map(estimated_similarity, one, two)) >= least
-    bands = (one == two).reshape(len(one), -1, BAND_ROWS).all(axis=2)[:, :BANDS]
-    assert bands.any(axis=1).all()
+    assert (one == two)[:, band_registers(percent)].all(axis=2).any(axis=1).all()
 
 
 def test_components_of_a_long_chain_and_a_star(spark):
