@@ -14,6 +14,7 @@ from payweave.llm.packing import pack_documents
 from payweave.llm.quality import learn_rules, text_statistics
 from payweave.llm.repeated_lines import remove_repeated_lines
 from payweave.llm.secret_scan import find_secrets
+from payweave.llm.token_alignment import align_tokenizers
 from payweave.llm.tokenizer import token_count
 from payweave.llm.toxicity import Lexicon, learn_lexicon, toxicity_score
 
@@ -93,3 +94,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of all documents and of edited ones, and how alike they are."""
     return compare_with_edits(corpus_table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers cut each document, and how usual the links between their tokens are."""
+    return align_tokenizers(corpus_table(spark, folder, "documents"))
