@@ -9,22 +9,30 @@ from payweave.llm.common import corpus_table, id_fold, stored
 from payweave.llm.decontamination import find_contamination
 from payweave.llm.fingerprints import compare_with_edits
 from payweave.llm.language import learn_languages, predict_language
+from payweave.llm.language_model import score_texts
 from payweave.llm.near_duplicates import find_near_duplicates
 from payweave.llm.packing import pack_documents
 from payweave.llm.quality import learn_rules, text_statistics
 from payweave.llm.repeated_lines import remove_repeated_lines
 from payweave.llm.secret_scan import find_secrets
 from payweave.llm.token_alignment import align_tokenizers
+from payweave.llm.token_files import document_token_counts
 from payweave.llm.tokenizer import token_count
 from payweave.llm.toxicity import Lexicon, learn_lexicon, toxicity_score
 
 TOXIC_FROM = 0.5
 GOOD_FROM = 0.3
 HELD_OUT_FOLDS = 5
+SCORE_HELD_OUT = 1
 LANGUAGE_FOLDS = 4
 LANGUAGE_HELD_OUT = 2
 
 
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The tokens of all documents, counted in token files that are made of them."""
+    return document_token_counts(corpus_table(spark, folder, "documents"))
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents: doc_id, n_shingles, component_id, kept."""
     return find_near_duplicates(corpus_table(spark, folder, "documents"))
@@ -96,6 +104,12 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     return compare_with_edits(corpus_table(spark, folder, "documents"))
 
 
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of all documents: doc_id, held_out, token counts, base_score, score."""
+    return score_texts(corpus_table(spark, folder, "documents"),
+                       F.coalesce(id_fold(F.col("doc_id"), HELD_OUT_FOLDS) != SCORE_HELD_OUT, F.lit(True)))
+
+
 def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """How two tokenizers cut each document, and how usual the links between their tokens are."""
     return align_tokenizers(corpus_table(spark, folder, "documents"))
