@@ -47,6 +47,15 @@ def number_or_null(c: Column) -> Column:
     return F.when(is_decimal_text(t), t.try_cast("double"))
 
 
+def exact_amount(c: Column, stored_as) -> Column:
+    """The decimal number written in the text as the ledger stores it, without a detour through
+    doubles; null if it is not a number or does not fit the type."""
+    t = trim_js(c)
+    # Cents round half up; whole francs drop what follows the point.
+    wide = t if stored_as != "bigint" else t.try_cast("decimal(38,6)")
+    return F.when(is_decimal_text(t), wide.try_cast(stored_as))
+
+
 def strict_int(c: Column) -> Column:
     """The integer written in the text, as bigint; null unless it is all digits."""
     t = trim_js(c)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payweave.functions import (month_key, number_or_null, reason_chain, strict_date,
+from payweave.functions import (exact_amount, month_key, number_or_null, reason_chain, strict_date,
                                 strict_int)
 from payweave.operators.numbering import number_in_order
 from payweave.operators.quality import hire_moment, is_salary, max_references
@@ -38,8 +38,8 @@ def typed_payment_fields(with_employee: bool = True) -> list[Column]:
     return (employee if with_employee else []) + [
         F.when(ok, _amount_ok(body("amountCFA"))).alias("_cfa_ok"),
         F.when(ok, _amount_ok(body("amountUSD"))).alias("_usd_ok"),
-        F.when(ok, number_or_null(body("amountCFA"))).alias("_cfa"),
-        F.when(ok, number_or_null(body("amountUSD"))).alias("_usd"),
+        F.when(ok, exact_amount(body("amountCFA"), "bigint")).alias("_cfa"),
+        F.when(ok, exact_amount(body("amountUSD"), USD)).alias("_usd"),
         F.when(ok, strict_date(body("date"))).alias("date"),
         F.when(ok, body("status")).alias("status_sent"),
         F.when(ok, body("type")).alias("type_sent"),
@@ -119,11 +119,6 @@ def salary_conflicts(api_requests: DataFrame, ledger: DataFrame) -> DataFrame:
         .select("seq", "employee_id", "month", "existing_id", "existing_count")
 
 
-def too_large(amount: Column, stored_as: str) -> Column:
-    """Whether an amount does not fit the type that the ledger stores it as."""
-    return amount.isNotNull() & amount.try_cast(stored_as).isNull()
-
-
 def admit(items: DataFrame, ledger: DataFrame, employees: DataFrame, as_of: Column,
           order: list[str], extra_reasons: list[tuple[Column, str]] | None = None) -> DataFrame:
     """Decide the outcome of typed payment items in the given order.
@@ -151,7 +146,7 @@ def admit(items: DataFrame, ledger: DataFrame, employees: DataFrame, as_of: Colu
     salary = F.col("type") == "salary"
     in_ledger = F.coalesce(F.col("_in_ledger"), F.lit(False))
     refused = ~F.col("type").isin(PAYMENT_TYPES) | ~F.col("status").isin(PAYMENT_STATUSES) \
-        | too_large(F.col("_cfa"), "bigint") | too_large(F.col("_usd"), USD)
+        | F.col("_cfa").isNull() | F.col("_usd").isNull()  # too large to be stored
     passes_rows = ~earlier & ~invalid & ~not_found & ~before_hire
     # Winners and numbers are both found from these rows, which are therefore decided once.
     df = stored(df.withColumn("_candidate", passes_rows & salary & ~in_ledger & ~refused),
@@ -204,8 +199,7 @@ def new_payment_rows(accepted: DataFrame, now, keep: list[str] | None = None) ->
     ts = now if isinstance(now, Column) else F.lit(now).cast("timestamp")
     return accepted.select(
         *(keep or []), "id", "employee_id",
-        F.col("_cfa").try_cast("bigint").alias("amount_cfa"),
-        F.col("_usd").try_cast(USD).alias("amount_usd"),
+        F.col("_cfa").alias("amount_cfa"), F.col("_usd").alias("amount_usd"),
         "date", "status", "reference", "type",
         F.col("month").alias("payment_month"),
         F.when(F.col("type") == "salary", F.col("month")).alias("salary_month"),

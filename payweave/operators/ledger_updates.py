@@ -1,9 +1,7 @@
 """Changes to existing payments: partial updates, deletions and settlement.
 
-Each request is judged against the ledger as it was before the run; only
-the earliest request per payment applies (later ones are
-``repeated_target``), so the outcome does not depend on how requests are
-spread over tasks.
+Partial updates are applied in arrival order, each to the ledger as earlier ones left it
+(see ``operators.patches``).
 """
 
 from __future__ import annotations
@@ -11,25 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payweave.functions import month_key, number_or_null, reason_chain, strict_date, strict_int
-from payweave.operators.admission import decide_status, too_large
-from payweave.operators.quality import hire_moment, is_salary
-from payweave.schemas import PAYMENT_STATUSES, PAYMENT_TYPES, USD
-from payweave.sources.requests import body, of_route
+from payweave.functions import strict_int
+from payweave.sources.requests import of_route
 
-PATCH_ROUTE = "PUT /api/payments/{id}"
 DELETE_ROUTE = "DELETE /api/payments/{id}"
 TRIGGER_ROUTE = "POST /api/scheduler/check-payments"
 
 
-def _owned_payments(ledger: DataFrame, employees: DataFrame) -> DataFrame:
-    """Ledger rows with their employee's company and hire moment."""
-    emp = employees.select(F.col("id").alias("employee_id"),
-                           F.col("company_id").alias("_owner"),
-                           hire_moment(employees).alias("_hire_at"))
-    return ledger.join(emp, "employee_id", "left")
-
-
 def _first_per_target(df: DataFrame, eligible: Column | None = None) -> DataFrame:
     """Add ``_first``: the lowest seq per payment_id among eligible rows."""
     src = df if eligible is None else df.where(eligible)
@@ -37,94 +23,17 @@ def _first_per_target(df: DataFrame, eligible: Column | None = None) -> DataFram
     return df.join(firsts, "payment_id", "left")
 
 
-def apply_payment_patches(api_requests: DataFrame, ledger: DataFrame, employees: DataFrame,
-                          as_of) -> DataFrame:
-    """Merged payment values of each patch, or nulls with the reason it was refused.
-
-    Absent, null or zero amounts keep the old value; negative amounts are
-    stored. A sent date recomputes the status; without one the status is
-    taken as sent. The reference never changes.
-    """
-    as_of_col = as_of if isinstance(as_of, Column) else F.lit(as_of)
-    r = of_route(api_requests, PATCH_ROUTE).select(
-        "seq", "company_id", strict_int(F.col("target")).alias("payment_id"),
-        F.when(F.col("body_ok"), number_or_null(body("amountCFA"))).alias("_cfa"),
-        F.when(F.col("body_ok"), number_or_null(body("amountUSD"))).alias("_usd"),
-        F.when(F.col("body_ok"), body("date")).alias("_date_text"),
-        F.when(F.col("body_ok"), body("status")).alias("_status"),
-        F.when(F.col("body_ok"), body("type")).alias("_type"))
-    r = _first_per_target(r)
-    book = _owned_payments(ledger, employees).select(
-        F.col("id").alias("payment_id"), "employee_id", "_owner", "_hire_at",
-        *[F.col(c).alias(f"_old_{c}") for c in
-          ("amount_cfa", "amount_usd", "date", "status", "type", "reference")])
-    df = r.join(book, "payment_id", "left")
-    date_sent = F.col("_date_text").isNotNull() & (F.col("_date_text") != "")
-    new_date = strict_date(F.col("_date_text"))
-    df = (df.withColumn("amount_cfa", F.coalesce(
-            F.when(F.col("_cfa") != 0, F.col("_cfa")).try_cast("bigint"), F.col("_old_amount_cfa")))
-          .withColumn("amount_usd", F.coalesce(
-              F.when(F.col("_usd") != 0, F.col("_usd")).try_cast(USD), F.col("_old_amount_usd")))
-          .withColumn("date", F.when(date_sent, new_date).otherwise(F.col("_old_date")))
-          .withColumn("status", F.when(date_sent, decide_status(new_date, F.col("_status"),
-                                                               as_of_col))
-                      .otherwise(F.coalesce(F.col("_status"), F.col("_old_status"))))
-          .withColumn("type", F.when(F.col("_type").isNotNull() & (F.col("_type") != ""),
-                                     F.col("_type")).otherwise(F.col("_old_type")))
-          .withColumn("reference", F.col("_old_reference"))
-          .withColumn("_month", month_key(F.col("date"))))
-    salaries = (ledger.where(is_salary(F.col("type")))
-                .groupBy("employee_id", month_key(F.col("date")).alias("_month"))
-                .agg(F.count(F.lit(1)).alias("_n"), F.min("id").alias("_lo"),
-                     F.max("id").alias("_hi")))
-    df = df.join(salaries, ["employee_id", "_month"], "left")
-    another = F.coalesce((F.col("_n") > 1) | (F.col("_lo") != F.col("payment_id"))
-                         | (F.col("_hi") != F.col("payment_id")), F.lit(False))
-    found = F.coalesce(F.col("_owner") == F.col("company_id"), F.lit(False))
-    reason = reason_chain(
-        (F.col("seq") != F.col("_first"), "repeated_target"),
-        (~found, "payment_not_found"),
-        (date_sent & F.coalesce(new_date.cast("timestamp") < F.col("_hire_at"), F.lit(False)),
-         "before_hire_date"),
-        (is_salary(F.col("type")) & another, "duplicate_salary"),
-        ((date_sent & new_date.isNull())
-         | ~F.coalesce(F.col("status").isin(PAYMENT_STATUSES), F.lit(False))
-         | (F.col("type").isNotNull() & ~F.col("type").isin(PAYMENT_TYPES))
-         | too_large(F.col("_cfa"), "bigint") | too_large(F.col("_usd"), USD),
-         "constraint_violation"))
-    df = df.withColumn("reason", reason)
-    keep = F.col("reason").isNull()
-    return df.select("seq", "payment_id", "reason", "employee_id",
-                     *[F.when(keep, F.col(c)).alias(c) for c in
-                       ("amount_cfa", "amount_usd", "date", "status", "type", "reference")])
-
-
-def patched_ledger(ledger: DataFrame, patches: DataFrame, now) -> DataFrame:
-    """The ledger with accepted patches applied and ``updated_at`` set on them."""
-    ok = patches.where(F.col("reason").isNull()).select(
-        F.col("payment_id").alias("id"),
-        *[F.col(c).alias(f"_new_{c}") for c in
-          ("amount_cfa", "amount_usd", "date", "status", "type")])
-    df = ledger.join(ok, "id", "left")
-    hit = F.col("_new_date").isNotNull()
-    for c in ("amount_cfa", "amount_usd", "date", "status", "type"):
-        df = df.withColumn(c, F.when(hit, F.col(f"_new_{c}")).otherwise(F.col(c)))
-    df = df.withColumn("updated_at", F.when(hit, F.lit(now).cast("timestamp"))
-                       .otherwise(F.col("updated_at")))
-    pm = month_key(F.col("date"))
-    return (df.withColumn("payment_month", pm)
-            .withColumn("salary_month", F.when(is_salary(F.col("type")), pm))
-            .select(*ledger.columns))
-
-
 def apply_payment_deletions(api_requests: DataFrame, ledger: DataFrame,
                             employees: DataFrame) -> DataFrame:
     """Outcome of each payment DELETE: deleted when the payment is the caller
     company's and no earlier request deleted it."""
     r = of_route(api_requests, DELETE_ROUTE).select(
         "seq", "company_id", strict_int(F.col("target")).alias("payment_id"))
-    owners = _owned_payments(ledger.select("id", "employee_id"), employees) \
-        .select(F.col("id").alias("payment_id"), "_owner")
+    # Only the requested payments meet the employees.
+    owners = ledger.select(F.col("id").alias("payment_id"), "employee_id") \
+        .join(r.select("payment_id").distinct(), "payment_id", "left_semi") \
+        .join(employees.select(F.col("id").alias("employee_id"), F.col("company_id").alias("_owner")),
+              "employee_id").drop("employee_id")
     df = r.join(owners, "payment_id", "left")
     owned = F.coalesce(F.col("_owner") == F.col("company_id"), F.lit(False))
     df = _first_per_target(df.withColumn("_owned", owned), F.col("_owned"))

@@ -7,27 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payweave.operators import ledger_updates as ops
+from payweave.operators import patches
 from payweave.plans.defaults import AS_OF, NOW
 from payweave.sources.tables import ledger, read_table, requests, write_table
 
 
 def apply_payment_patches(spark: SparkSession, source: str, as_of=AS_OF) -> DataFrame:
     """Merged values of each logged payment patch, or the reason it was refused."""
-    return ops.apply_payment_patches(requests(spark, source), ledger(spark, source),
-                                     read_table(spark, source, "employees"), as_of) \
-        .drop("employee_id")
+    return patches.apply_payment_patches(requests(spark, source), ledger(spark, source),
+                                         read_table(spark, source, "employees"), as_of)
 
 
 def run_patches(spark: SparkSession, source: str, target: str, as_of=AS_OF, now=NOW) -> dict:
     """Apply the logged patches; write outcomes and the updated ledger under ``target``."""
     book = ledger(spark, source)
-    patches = ops.apply_payment_patches(requests(spark, source), book,
-                                        read_table(spark, source, "employees"), as_of)
-    write_table(patches, f"{target}/outcomes")
-    patches = spark.read.parquet(f"{target}/outcomes")
-    write_table(ops.patched_ledger(book, patches, now), f"{target}/ledger",
+    write_table(patches.apply_payment_patches(requests(spark, source), book,
+                                              read_table(spark, source, "employees"), as_of),
+                f"{target}/outcomes")
+    outcomes = spark.read.parquet(f"{target}/outcomes")
+    write_table(patches.patched_ledger(book, outcomes, now), f"{target}/ledger",
                 partition_by=["payment_month"])
-    return {"patches": patches.count(), "applied": patches.where("reason IS NULL").count()}
+    return {"patches": outcomes.count(), "applied": outcomes.where("reason IS NULL").count()}
 
 
 def apply_payment_deletions(spark: SparkSession, source: str) -> DataFrame:

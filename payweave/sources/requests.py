@@ -86,9 +86,18 @@ def routed(api_requests: DataFrame) -> DataFrame:
 
 
 def of_route(api_requests: DataFrame, *routes: str) -> DataFrame:
-    """Routed requests of the given routes, e.g. ``'POST /api/payments'``."""
-    df = routed(api_requests)
-    return df.where(F.col("route").isin(list(routes)))
+    """Routed requests of the given routes, e.g. ``'POST /api/payments'``.
+
+    Method and the fixed part of the path are compared as stored, so that the scan can
+    skip other requests before anything is parsed.
+    """
+    wanted = F.lit(False)
+    for route in routes:
+        method, path = route.split(" ", 1)
+        fixed = path.split("{")[0]
+        matches = F.col("path") == path if fixed == path else F.col("path").startswith(fixed)
+        wanted = wanted | ((F.col("method") == method) & matches)
+    return routed(api_requests.where(wanted)).where(F.col("route").isin(list(routes)))
 
 
 def body(field: str) -> Column:

@@ -51,41 +51,30 @@ def _read_jdbc(spark, url, name, schema, num_partitions, properties):
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def distinct_rows(df: DataFrame, copy_key: list[str] | None = None) -> DataFrame:
-    """Rows identical in every column count once; with ``copy_key``, rows equal in it."""
-    if copy_key:
-        return df.dropDuplicates(copy_key)
-    return df.distinct()
-
-
 def ledger(spark: SparkSession, source: str, columns: list[str] | None = None,
            where=None) -> DataFrame:
-    """The payment ledger, each payment once, restricted to ``columns``.
+    """The payment ledger, each payment once, restricted to ``columns`` (with ``id`` among them).
 
-    ``where`` is a row filter applied before copies are removed, where it can
-    still reach the Parquet scan; copies are identical, so they pass or fail
-    together.
+    ``where`` is a row filter. Copies of a row agree in all columns, so removing them with
+    ``distinct`` lets this and later filters reach the Parquet scan.
     """
     df = read_table(spark, source, "payments")
     if where is not None:
         df = df.where(where)
-    if columns and "id" in columns:
-        # Copies agree in all columns. Filters can pass below a distinct of few columns,
-        # which hashes them without sorting.
-        return df.select(*columns).distinct()
-    if columns:
-        df = df.select(*columns)
-    return distinct_rows(df, ["id"])
+    return df.select(*(columns or df.columns)).distinct()
 
 
 def requests(spark: SparkSession, source: str) -> DataFrame:
-    """The request log, each logged request once."""
-    return distinct_rows(read_table(spark, source, "api_requests"), ["seq"])
+    """The request log, each logged request once.
+
+    Copies agree in all columns, so a filter on method and path passes below their removal.
+    """
+    return read_table(spark, source, "api_requests").distinct()
 
 
 def changes(spark: SparkSession, source: str) -> DataFrame:
     """The ledger change log, each change once."""
-    return distinct_rows(read_table(spark, source, "payment_changes"), ["change_id"])
+    return read_table(spark, source, "payment_changes").distinct()
 
 
 def write_table(df: DataFrame, target: str, *, partition_by: list[str] | None = None,

@@ -3,6 +3,7 @@ plan: requests are replayed one at a time in arrival order against an
 in-memory ledger, as the service handles them."""
 
 import datetime as dt
+import decimal
 import json
 import re
 
@@ -139,3 +140,57 @@ def admit_requests(folder, as_of):
         for i, e in enumerate(listed):
             out[r["seq"], i] = ("batch_rejected", None) if refused else admit(b, integer(e))
     return out
+
+
+def patch_payments(reqs, ledger, employees, as_of):
+    """(reason, merged values) of each payment update by seq, and the ledger after all of them."""
+    ledger = {p["id"]: dict(p, type=p["type"] or "salary") for p in unique(ledger, "id")}
+    employees = {e["id"]: e for e in employees}
+    out = {}
+    for r in sorted(unique(reqs, "seq"), key=lambda r: r["seq"]):
+        target = re.fullmatch(r"/api/payments/([0-9]+)", r["path"])
+        if r["method"] == "PUT" and target:
+            out[r["seq"]] = _patch(r, ledger, employees, int(target[1]), as_of)
+    return out, ledger
+
+
+def _patch(r, ledger, employees, payment_id, as_of):
+    b = parse_body(r["body"])
+    if b is None:
+        return "invalid_input", None
+    old = ledger.get(payment_id)
+    emp = employees.get(old["employee_id"]) if old else None
+    if emp is None or emp["company_id"] is None or emp["company_id"] != r["company_id"]:
+        return "payment_not_found", None
+    new, bad = dict(old), False
+    for field, column in (("amountCFA", "amount_cfa"), ("amountUSD", "amount_usd")):
+        text = as_text(b.get(field))
+        if text in (None, "") or number(text) == 0:
+            continue
+        value = decimal.Decimal(trim(text)) if number(text) is not None else None
+        if column == "amount_cfa":
+            new[column] = None if value is None else int(value)
+            bad = bad or value is None or abs(value) >= 2 ** 63
+        else:
+            new[column] = None if value is None else value.quantize(decimal.Decimal("0.01"), "ROUND_HALF_UP")
+            bad = bad or value is None or abs(new[column]) >= 10 ** 10
+    status, kind, date = (as_text(b.get(f)) for f in ("status", "type", "date"))
+    if date:
+        new["date"] = real_date(date)
+        hired = hire_at(emp)
+        if new["date"] and hired and dt.datetime.combine(new["date"], dt.time()) < hired:
+            return "before_hire_date", None
+        new["status"] = "pending" if new["date"] and new["date"] > as_of else status or "paid"
+        bad = bad or new["date"] is None
+    elif status is not None:
+        new["status"] = status
+    new["type"] = kind or new["type"]
+    if new["type"] == "salary" and new["date"] and any(
+            p["id"] != payment_id and p["employee_id"] == old["employee_id"] and p["type"] == "salary"
+            and p["date"].strftime("%Y-%m") == new["date"].strftime("%Y-%m") for p in ledger.values()):
+        return "duplicate_salary", None
+    if bad or new["status"] not in ("paid", "pending", "processing") \
+            or new["type"] not in ("salary", "bonus", "overtime", "custom"):
+        return "constraint_violation", None
+    ledger[payment_id] = new
+    return None, tuple(new[c] for c in ("amount_cfa", "amount_usd", "date", "status", "type", "reference"))

@@ -1,10 +1,14 @@
 import datetime as dt
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from payweave.operators import ledger_updates as ops
+from payweave.operators import patches
 from payweave.plans import ledger_updates as jobs
 from tests.compare import assert_same
+from tests.sequential_model import load, patch_payments
 
 CASES = [
     (jobs.apply_payment_deletions, jobs.APPLY_PAYMENT_DELETIONS_SQL),
@@ -37,7 +41,6 @@ def _seed(spark):
         (4, 4, 775000, 1250, d(2025, 1, 14), "paid", "PAY-2025-004", "salary")],
         "id bigint, employee_id bigint, amount_cfa bigint, amount_usd int, date date, "
         "status string, reference string, type string")
-    from pyspark.sql import functions as F
     ledger = ledger.withColumn("amount_usd", F.col("amount_usd").cast("decimal(12,2)")) \
         .withColumn("payment_month", F.date_format("date", "yyyy-MM")) \
         .withColumn("salary_month", F.col("payment_month")) \
@@ -56,37 +59,56 @@ def _patch(spark, rows):
          enumerate(rows)], REQUESTS)
 
 
-def test_patch_rules(spark):
-    ledger, employees = _seed(spark)
-    reqs = _patch(spark, [
-        (3, '{"date": "2025-01-16"}'),      # a sent date recomputes the status
-        (1, '{"amountCFA": 0}'),            # zero keeps the amount
-        (2, '{"amountCFA": -5}'),           # negative amounts are stored
-        (4, '{"date": "2026-03-01"}'),      # future date: pending, reference kept
-        (4, '{"amountCFA": 7}'),            # second patch of the same payment
-        (9, '{"amountCFA": 7}'),            # unknown payment
-    ])
-    out = {r["seq"]: r for r in
-           ops.apply_payment_patches(reqs, ledger, employees, dt.date(2025, 1, 20)).collect()}
-    assert out[1]["status"] == "paid" and out[1]["reason"] is None
-    assert out[2]["amount_cfa"] == 620000
-    assert out[3]["amount_cfa"] == -5
-    assert out[4]["status"] == "pending" and out[4]["reference"] == "PAY-2025-004"
-    assert out[5]["reason"] == "repeated_target"
-    assert out[6]["reason"] == "payment_not_found"
-
-
-def test_patch_duplicate_salary_and_hire_date(spark):
+BODIES = [
+    '{"date": "2025-01-16"}', '{"amountCFA": 0}', '{"amountCFA": -5}', '{"date": "2026-03-01"}',
+    '{"amountCFA": 9007199254740993, "amountUSD": "12.005"}', '{"amountUSD": 99999999999}',
+    '{"amountCFA": "abc"}', '{"amountCFA": ""}', '{"date": "2025-02-31"}', '{"date": "2024-10-31"}',
+    '{"status": ""}', '{"status": "", "date": "2025-01-05"}', '{"status": "late"}', '{"type": "bonus"}',
+    '{"type": "salary"}', '{"type": "other"}', '{"type": "salary", "date": "2025-02-20"}',
+    '{"date": "2025-02-10"}', '{"date": "2025-01-10", "status": "processing"}', '{"amount', None, "{}"]
+
+
+def test_patches_equal_sequential_model(spark):
+    """Made-up updates of few payments, so that most find what earlier ones changed."""
     ledger, employees = _seed(spark)
-    ledger = ledger.unionByName(ledger.where("id = 1").selectExpr(
-        "5 AS id", "employee_id", "amount_cfa", "amount_usd", "DATE'2025-02-15' AS date",
-        "status", "'PAY-2025-005' AS reference", "'bonus' AS type", "payment_month",
-        "salary_month", "created_at", "updated_at"))
-    reqs = _patch(spark, [(5, '{"type": "salary", "date": "2025-01-20"}'),
-                          (3, '{"date": "2024-10-31"}')])
-    out = {r["seq"]: r["reason"] for r in
-           ops.apply_payment_patches(reqs, ledger, employees, dt.date(2025, 1, 20)).collect()}
-    assert out == {1: "duplicate_salary", 2: "before_hire_date"}
+    more = [(5, 1, "bonus"), (6, 1, None), (7, 2, "salary"), (8, 3, "custom"), (9, 3, "overtime")]
+    ledger = ledger.unionByName(ledger.where("id = 1").drop("id", "employee_id", "type", "date").join(
+        spark.createDataFrame(more, "id bigint, employee_id bigint, type string"), how="cross")
+        .withColumn("date", F.expr("date_add(DATE'2025-02-01', cast(id as int))")))
+    rng = random.Random(8)
+    reqs = _patch(spark, [(rng.choice([1, 2, 3, 5, 6, 7, 8, 9, 77]), rng.choice(BODIES))
+                          for _ in range(600)])
+    today = dt.date(2025, 2, 15)
+    rows = [[r.asDict() for r in df.collect()] for df in (reqs, ledger, employees)]
+    want, after = patch_payments(*rows, today)
+    outcomes = patches.apply_payment_patches(reqs.union(reqs.limit(9)).distinct().repartition(5), ledger,
+                                             employees, today).persist()
+    got = {r["seq"]: (r["reason"], None if r["reason"] else tuple(r[3:])) for r in outcomes.collect()}
+    assert got == want
+    assert len({reason for reason, _ in want.values()}) == 6
+    now = dt.datetime(2025, 3, 1)
+    changed = {r["payment_id"] for r in outcomes.where("reason is null").collect()}
+    for r in patches.patched_ledger(ledger, outcomes, now).collect():
+        assert (r["amount_cfa"], r["date"], r["status"], r["type"] or "salary") == tuple(
+            after[r["id"]][c] for c in ("amount_cfa", "date", "status", "type"))
+        assert r["updated_at"] == (now if r["id"] in changed else None)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_logged_patches_equal_sequential_model(spark, data_root, folder):
+    source = f"{data_root}/{folder}"
+    want, _ = patch_payments(*[load(source, t) for t in ("api_requests", "payments", "employees")],
+                             dt.date(2026, 12, 31))
+    got = {r["seq"]: (r["reason"], None if r["reason"] else tuple(r[3:]))
+           for r in jobs.apply_payment_patches(spark, source).collect()}
+    assert got == want
+
+
+def test_run_patches_writes_outcomes_and_ledger(spark, tiny, tmp_path):
+    counts = jobs.run_patches(spark, tiny, str(tmp_path / "out"))
+    book = spark.read.parquet(str(tmp_path / "out/ledger"))
+    assert 0 < counts["applied"] < counts["patches"]
+    assert book.count() == spark.read.parquet(f"{tiny}/payments.parquet").distinct().count()
 
 
 def test_settlement_is_idempotent(spark, sf):
