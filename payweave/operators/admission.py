@@ -105,6 +105,29 @@ def ledger_salary_keys(ledger: DataFrame) -> DataFrame:
             .select("employee_id", month_key(F.col("date")).alias("month")).distinct())
 
 
+def condensed_ledger(ledger: DataFrame) -> DataFrame:
+    """A few rows (id, employee_id, date, type, reference) that admit requests as ``ledger`` does.
+
+    They hold each employee's salary months, each year's highest reference and the highest id.
+    """
+    months = ledger_salary_keys(ledger).select(
+        "employee_id", F.to_date(F.concat("month", F.lit("-01"))).alias("date"),
+        F.lit("salary").alias("type"))
+    numbers = max_references(ledger).select(
+        F.concat_ws("-", F.lit("PAY"), "year", F.col("max_n").cast("string")).alias("reference"),
+        F.lit("custom").alias("type"))
+    top = ledger.agg(F.max("id").alias("id")).withColumn("type", F.lit("custom"))
+    return top.unionByName(months, allowMissingColumns=True) \
+        .unionByName(numbers, allowMissingColumns=True) \
+        .select("id", "employee_id", "date", "type", "reference")
+
+
+def requested_months(api_requests: DataFrame) -> DataFrame:
+    """The distinct months for which requests and batches want to create payments."""
+    return of_route(api_requests, CREATE_ROUTE, BATCH_ROUTE) \
+        .select(month_key(strict_date(body("date"))).alias("month")).dropna().distinct()
+
+
 def salary_conflicts(api_requests: DataFrame, ledger: DataFrame) -> DataFrame:
     """Salary requests whose employee already has a ledger salary in that month."""
     r = payment_requests(api_requests).where(
