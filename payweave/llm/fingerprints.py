@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payweave.llm.common import stored
-from payweave.operators.numbering import number_in_order
 
 TUPLES = 32
 POSITION_BITS = 28
+#: Longer unbroken runs count as several words, for scripts without spaces and encoded data.
+WORD_CHARS = 16
 
 
 def fingerprint_texts(texts: DataFrame) -> DataFrame:
@@ -25,7 +26,9 @@ def fingerprint_texts(texts: DataFrame) -> DataFrame:
 
     Rows are expected to be partitioned by doc_id; then nothing here moves them again.
     """
-    words = F.split("text", " ")
+    words = F.flatten(F.transform(F.split("text", " "), lambda w: F.when(
+        F.length(w) > WORD_CHARS, F.regexp_extract_all(w, F.lit(f"(?s).{{1,{WORD_CHARS}}}"), F.lit(0)))
+        .otherwise(F.array(w))))
     runs = texts.select("doc_id", "version", F.explode(F.array(words)).alias("words")).select(
         "doc_id", "version", F.posexplode(F.transform("words", lambda w, i: F.xxhash64(
             w, F.get("words", i + 1), F.get("words", i + 2)))).alias("at", "run"))
@@ -62,6 +65,23 @@ def likeness(one: Column, two: Column) -> Column:
     return F.when(F.size(pairs) == 0, F.lit(1.0)).otherwise(same / F.size(pairs))
 
 
+def _numbered(sizes: DataFrame) -> DataFrame:
+    """``sizes`` with ``n``, the place of each doc_id in rising order, from 1.
+
+    Rows are sorted in ranges of ids. Their places within a range and the sizes of the ranges
+    before give the numbers, so no task sees more than one range, however ids are spread.
+    """
+    placed = stored(sizes.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+                    .withColumn("place", F.monotonically_increasing_id()), "ordered-documents")
+    part, place = F.shiftright("place", 33), F.col("place").bitwiseAND(F.lit((1 << 33) - 1))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = placed.groupBy(part.alias("part")).count() \
+        .select("part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
+    return stored(placed.withColumn("part", part).join(parts, "part")
+                  .withColumn("n", F.col("before") + place + 1).drop("part", "before", "place"),
+                  "numbered-documents")
+
+
 def compare_with_edits(docs: DataFrame) -> DataFrame:
     """Fingerprints of all texts and of edited ones, with their likeness.
 
@@ -78,7 +98,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     texts = docs.groupBy("doc_id").agg(longest.alias("text"))
     # Lengths are gathered without the texts, which then move only once.
     sizes = docs.groupBy("doc_id").agg(F.max(F.length("text")).alias("n_chars"))
-    sizes = stored(number_in_order(sizes, [], "doc_id"), "numbered-documents")
+    sizes = _numbered(sizes)
     count = sizes.count()
     after = F.when(F.col("n") == 1, F.lit(count)).otherwise(F.col("n") - 1)
     order = stored(sizes.select("doc_id", "n_chars", after.alias("n")).join(

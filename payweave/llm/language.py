@@ -83,8 +83,12 @@ def _runs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         classes = np.zeros(end - begin + 2, np.int32)
         first = max(begin - 2, int(offsets[0]))
         classes[2 - (begin - first):] = _CLASS[data[first:end]]
-        yield (classes[:-2] * CLASSES + classes[1:-1]) * CLASSES + classes[2:], \
-            np.clip(offsets - begin, 0, end - begin)
+        runs = (classes[:-2] * CLASSES + classes[1:-1]) * CLASSES + classes[2:]
+        # Nothing stands before a text: neither before its first byte nor before its second.
+        for place, kept in ((1, CLASSES ** 2), (0, CLASSES)):
+            starts = offsets[:-1] - begin + place
+            runs[starts[(starts >= 0) & (starts < len(runs))]] %= kept
+        yield runs, np.clip(offsets - begin, 0, end - begin)
 
 
 def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,8 +1,8 @@
 """Removes lines that recur across documents, such as notices, menus and quoted passages.
 
 Each line is parsed by a tree of fixed depth: its number of words, then its leading
-words. Fields that vary (anything with a digit, an address or a link) and all that
-follows the leading words are left open, so one leaf is one template. A template
+words. Lines that meet in a leaf are compared by the words that follow. Fields that vary
+(anything with a digit, an address or a link) are left open throughout. A template
 that several documents with different texts hold is boilerplate: it stays in its first
 document and goes from all others. Copies of a whole document count as one, so copying
 alone makes no line boilerplate.
@@ -20,15 +20,19 @@ from payweave.llm.common import stored
 LEADING_WORDS = 8
 MIN_WORDS = 5
 MIN_DOCUMENTS = 3
-VARIABLE_FIELD = r"\S*[0-9@]\S*|\S+://\S*"
+#: Tried only where a word begins, so that long words take no longer than short ones.
+VARIABLE_FIELD = r"(?<!\S)(?=\S*(?:[0-9@]|://))\S+"
+#: Lines of one template are dealt to so many tasks.
+SHARES = 16
 
 
 def template_of(line: Column, leading_words: int = LEADING_WORDS) -> Column:
-    """The leaf of the template tree for a line: a hash of its word count and leading words."""
+    """The template of a line: hashes of its word count, its leading words and all that follows."""
     line = F.btrim(line)
     words = F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1
-    lead = F.regexp_replace(F.substring_index(line, " ", leading_words), VARIABLE_FIELD, "*")
-    return F.xxhash64(words, lead)
+    plain = F.regexp_replace(line, VARIABLE_FIELD, "*")
+    lead = F.substring_index(plain, " ", leading_words)
+    return F.xxhash64(words, lead, F.substring(plain, F.length(lead) + 1, F.length(plain)))
 
 
 def remove_repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS,
@@ -52,7 +56,9 @@ def remove_repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS,
         .groupBy("line").agg(F.count_distinct("first_id").alias("documents"),
                              F.min("first_id").alias("first_id")) \
         .where(F.col("documents") >= min_documents)
-    gone = lines.join(repeated, "line").where("doc_id > first_id").groupBy("doc_id") \
+    repeated = repeated.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(SHARES)).cast("int")
+    gone = lines.withColumn("share", share).join(repeated, ["line", "share"]).where("doc_id > first_id").groupBy("doc_id") \
         .agg(F.collect_set("line").alias("gone")) \
         .select(F.col("doc_id").alias("_gone_id"), F.col("gone").alias("_gone_lines"))
     kept = F.array_join(F.filter(line_text, lambda line: ~F.array_contains(

@@ -11,6 +11,7 @@ Everything is made of DataFrame functions.
 from __future__ import annotations
 
 import math
+import string
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,12 +27,16 @@ SECRET_CHARS = 12
 
 WINDOW = 20
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+#: The characters that candidates are made of.
+ALPHABET = string.ascii_letters + string.digits + "+/_=-"
 #: Least entropy in bits a character, by what a candidate is made of.
 ENTROPY_BOUNDS = {r"^[0-9a-fA-F-]+$": 3.0, r"[0-9]": 3.6, "": 4.1}
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",  # UUID
     r"^[0-9-]+$",  # dates and telephone or account numbers
-    r"^([A-Za-z]+[-_/])+[A-Za-z]*$",  # compound words and paths
+    # Compound words and paths: letters with single separators. No group repeats, since Java
+    # matches those by recursion and long strings would overflow its stack.
+    r"^(?=[A-Za-z]+[-_/])(?!.*[-_/]{2})[A-Za-z_/-]+$",
 )
 
 
@@ -95,37 +100,40 @@ def _spans(text: Column, pattern: str, order: int, kind: str, allowed=()) -> Col
         F.array().cast("array<struct<start:int,order:int,kind:string,stop:int>>"))
 
 
-def _is_random(string: Column, allowed: tuple[str, ...]) -> Column:
-    bound = F.coalesce(*[F.when(string.rlike(p), F.lit(b)) for p, b in ENTROPY_BOUNDS.items()])
+def _is_random(text: Column, allowed: tuple[str, ...]) -> Column:
+    bound = F.coalesce(*[F.when(text.rlike(p), F.lit(b)) for p, b in ENTROPY_BOUNDS.items()])
     fine = F.lit(False)
     for pattern in allowed:
-        fine = fine | string.rlike(pattern)
-    return ~fine & (window_entropy(string) >= bound)
+        fine = fine | text.rlike(pattern)
+    return ~fine & (window_entropy(text) >= bound)
 
 
-def window_entropy(string: Column, window: int = WINDOW) -> Column:
+def window_entropy(text: Column, window: int = WINDOW) -> Column:
     """The largest Shannon entropy, in bits a character, of any ``window`` characters in a row.
 
     With c as a character's count in the window, entropy is log2(window) - sum(c *
-    log2(c)) / window; each step changes the sum by the two characters that move.
+    log2(c)) / window. The counts are carried along: each step adds the character that
+    enters and takes away the one that leaves, so time grows with the length only.
     """
-    def weight(c):
-        return F.when(c > 0, c * F.log2(F.greatest(c, F.lit(1)))).otherwise(F.lit(0.0))
-
-    def count(i, size, char):
-        part = F.substring(string, i, size)
-        return F.length(part) - F.length(F.replace(part, char))
-
-    def step(state, i):
-        begin = F.greatest(F.lit(1), i - window)  # the window before this step
-        leaving = F.substring(string, i - window, F.lit(1))
-        was = F.when(i > window, count(begin, i - begin, leaving)).otherwise(F.lit(0))
-        begin = F.greatest(F.lit(1), i - window + 1)
-        has = count(begin, i - begin, F.substring(string, i, F.lit(1)))
-        total = state.total - weight(was) + weight(was - 1) + weight(has + 1) - weight(has)
-        return F.struct(total.alias("total"), F.when(i >= window, F.least(state.least, total))
+    weights = F.array(*[F.lit(c * math.log2(c) if c else 0.0) for c in range(window + 2)])
+    codes = F.transform(F.filter(F.split(text, ""), lambda c: c != ""),
+                        lambda c: F.position(c, F.lit(ALPHABET)))
+    # Place 0 counts what leaves before the window is full.
+    leaving = F.concat(F.array_repeat(F.lit(0), window), codes)
+    moves = F.arrays_zip(codes.alias("enters"), F.slice(leaving, F.lit(1), F.size(codes)).alias("leaves"))
+
+    def step(state, move):
+        has, had = F.get(state.counts, move.enters), F.get(state.counts, move.leaves)
+        change = F.get(weights, has + 1) - F.get(weights, has) \
+            + F.when(move.leaves > 0, F.get(weights, had - 1) - F.get(weights, had)).otherwise(0.0)
+        total = F.when(move.enters == move.leaves, state.total).otherwise(state.total + change)
+        counts = F.transform(state.counts, lambda n, place: F.when(place == 0, 0).otherwise(
+            n + (place == move.enters).cast("int") - (place == move.leaves).cast("int")))
+        return F.struct(counts.alias("counts"), total.alias("total"), (state.seen + 1).alias("seen"),
+                        F.when(state.seen + 1 >= window, F.least(state.least, total))
                         .otherwise(state.least).alias("least"))
 
-    start = F.struct(F.lit(0.0).alias("total"), F.lit(window * math.log2(window)).alias("least"))
-    least = F.aggregate(F.sequence(F.lit(1), F.length(string)), start, step).least
-    return F.lit(math.log2(window)) - least / window
+    start = F.struct(F.array_repeat(F.lit(0), len(ALPHABET) + 1).alias("counts"),
+                     F.lit(0.0).alias("total"), F.lit(0).alias("seen"),
+                     F.lit(window * math.log2(window)).alias("least"))
+    return F.lit(math.log2(window)) - F.aggregate(moves, start, step).least / window

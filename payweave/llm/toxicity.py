@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 #: Cyrillic and Greek letters that look like Latin ones, and digits and signs used as letters.
 LOOK_ALIKES = dict(zip("авеікмнорстухѕјԁαβεικνορτυχ0134578@$", "abeikmhopctyxsjdabeikvoptuxoieastbas"))
+#: The planes that hold letters, mathematical ones included.
+FOLDED_POINTS = 1 << 17
 PREFIX_LENGTHS = (4, 5, 6, 7, 8)
 MAX_TRAINING_ROWS = 10_000
 MAX_CANDIDATES = 5_000
@@ -43,9 +45,13 @@ class Lexicon:
 
 @functools.lru_cache(maxsize=1)
 def _folding() -> np.ndarray:
-    """For every code point of the basic plane the letter it counts as, or a blank."""
-    table = np.full(1 << 16, ord(" "), np.uint32)
-    for point in range(1 << 16):
+    """For every code point up to FOLDED_POINTS the letter it counts as, a blank, or 0 for what
+    can't be seen: such marks would otherwise cut a word in two."""
+    table = np.full(FOLDED_POINTS, ord(" "), np.uint32)
+    for point in range(FOLDED_POINTS):
+        if unicodedata.category(chr(point)) in ("Cf", "Mn"):
+            table[point] = 0
+            continue
         plain = unicodedata.normalize("NFKC", chr(point).lower())[0]
         plain = LOOK_ALIKES.get(plain, plain)
         if plain.isalpha():
@@ -56,7 +62,8 @@ def _folding() -> np.ndarray:
 def fold(text: str | None) -> str:
     """``text`` as the lexicon sees it: plain words between single blanks."""
     points = np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), np.uint32)
-    plain = _folding()[np.where(points < 1 << 16, points, 32)]
+    plain = _folding()[np.where(points < FOLDED_POINTS, points, 32)]
+    plain = plain[plain > 0]
     return " " + " ".join(plain.tobytes().decode("utf-32-le", "replace").split()) + " "
 
 

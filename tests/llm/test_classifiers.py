@@ -35,6 +35,25 @@ def test_languages_are_told_apart(spark):
     assert docs.select(predict_language(F.col("text"), nothing).lang).distinct().collect() == [("und",)]
 
 
+def test_languages_do_not_depend_on_other_texts(spark):
+    texts = ["en", "fr", "e", "", None, "the end", "la fin", "é", "en"]
+    rows = spark.createDataFrame([("the end of the tent", "en"), ("la fin de la fête", "fr"), ("e", "en"),
+                                  ("f", "fr")], "text string, lang string")
+    alone = learn_languages(rows.repartition(4))
+    together = learn_languages(rows.coalesce(1))
+    assert (alone.costs == together.costs).all()
+
+    def found(texts, parts):
+        df = spark.createDataFrame(list(enumerate(texts)), "i int, text string").repartition(parts)
+        return {r["i"]: tuple(r["p"]) for r in df.select("i", predict_language(F.col("text"), alone)
+                                                         .alias("p")).collect()}
+
+    want = {i: found([t], 1)[0] for i, t in enumerate(texts)}
+    for parts in (1, 3):
+        got = found(texts, parts)
+        assert all(got[i][0] == want[i][0] and abs(got[i][1] - want[i][1]) < 1e-9 for i in want)
+
+
 def test_code_lengths_leave_room_for_escapes():
     counts = np.zeros((CLASSES,) * 3)
     counts[1, 2, 3], counts[1, 2, 4], counts[5, 2, 6] = 6, 2, 1
@@ -76,6 +95,10 @@ def test_folding_and_exceptions():
     assert find_terms(" bad ", Lexicon({})) == []
 
 
+def test_folding_sees_through_mathematical_letters_and_hidden_marks():
+    assert fold("\U0001d41b\U0001d41a\U0001d41d b\u200bad ba\u0301d b\u00adad") == " bad bad bad bad "
+
+
 def test_toxic_texts_are_found_in_disguise(spark):
     rng, words = random.Random(9), word_list(9)
     bad = ["grobnik", "zoltar", "prufkin"]  # made-up insults

@@ -33,3 +33,13 @@ def test_one_row_and_none(spark):
     docs = spark.createDataFrame([(3, "a b c")], "doc_id bigint, text string")
     assert compare_with_edits(docs).first().near_next == 1
     assert compare_with_edits(docs.limit(0)).count() == 0
+
+
+def test_texts_without_spaces(spark):
+    """Two thirds of an edited text are unchanged; ids are spread as hashes are."""
+    rng = random.Random(7)
+    rows = [(hash_like, "".join(chr(rng.randint(0x4E00, 0x9FA5)) for _ in range(3000)))
+            for hash_like in (-2 ** 62, -5, 17, 2 ** 40, 2 ** 62)]
+    found = compare_with_edits(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert len(found) == 5
+    assert all(r["near_edited"] > 0.2 > r["near_next"] for r in found)

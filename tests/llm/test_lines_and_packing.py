@@ -43,6 +43,17 @@ def test_passages_go_whatever_stands_around_their_lines(spark):
     assert found == dict(rows) | left
 
 
+def test_lines_with_one_opening_and_other_endings_stay(spark):
+    opening = "in the name of all members of the board "
+    docs = [(i, f"{opening}{word} met on day {i} at ab@c{i}.org") for i, word in
+            enumerate(["nobody", "anna", "boris", "clara"])]
+    docs += [(10 + i, f"{opening}everyone met on day {i} at ab@c{i}.org") for i in range(4)]
+    docs.append((20, "x" * 300_000 + " " + opening))
+    kept = {r[0] for r in remove_repeated_lines(spark.createDataFrame(docs, "doc_id bigint, text string"))
+            .collect() if r[1]}
+    assert kept == {0, 1, 2, 3, 10, 20}
+
+
 def test_sequences_hold_no_conflicts(spark):
     rng = random.Random(12)
     rows = [(i, "x" * rng.choice([0, 3, 80, 900, 5000]), rng.choice(["hot", "hot", "b", "c", None]))
