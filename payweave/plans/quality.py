@@ -3,13 +3,15 @@ key and reference checks, ingestion of the raw export and the change merge."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from payweave.operators import quality as ops
 from payweave.plans.defaults import NOW
 from payweave.schemas import LEDGER_COLUMNS
 from payweave.session import new_output_dir
+from payweave.sources.ledger_table import (apply_to_table, create_table, last_commit,
+                                           read_ledger_table)
 from payweave.sources.tables import changes, ledger, read_table, write_table
 
 _TABLES = ["companies", "users", "employees", "payments", "app_settings"]
@@ -296,10 +298,26 @@ FROM l
 """
 
 
+def run_payment_changes(spark: SparkSession, source: str, table: str) -> dict:
+    """Apply to the ledger table ``table`` all logged changes after the last one applied to it.
+
+    The first run creates the table from the ledger snapshot. A run that was stopped is
+    simply repeated.
+    """
+    version, applied = last_commit(spark, table)
+    if version < 0:
+        create_table(ledger(spark, source, ops.MERGED_COLUMNS), table)
+        version = 0
+    apply_to_table(changes(spark, source).where(F.col("change_id") > applied), table, version + 1)
+    version, last = last_commit(spark, table)
+    return {"version": version, "applied_before": applied, "last_change": last}
+
+
 def apply_payment_changes(spark: SparkSession, source: str) -> DataFrame:
-    """The ledger snapshot with its change log merged in, last change per payment winning."""
-    snapshot = ledger(spark, source, ops.MERGED_COLUMNS)
-    return ops.with_month_keys(ops.apply_changes(snapshot, changes(spark, source)))
+    """The written ledger table after the change log, last change per payment winning."""
+    table = new_output_dir(spark, "merged-ledger")
+    run_payment_changes(spark, source, table)
+    return ops.with_month_keys(read_ledger_table(spark, table))
 
 
 APPLY_PAYMENT_CHANGES_SQL = """
@@ -319,13 +337,28 @@ FROM m
 """
 
 
-def write_table_by_month(spark: SparkSession, source: str) -> DataFrame:
-    """Write the ledger partitioned by month to a new folder and count each partition's rows."""
-    target = new_output_dir(spark, "ledger")
+def run_write_table(spark: SparkSession, source: str, target: str, fmt: str = "parquet") -> dict:
+    """Write the ledger in parts by month to ``target``; gives the rows written per month.
+
+    Rows are counted as they pass to the files, which are not read again. ``fmt`` may be
+    ``json`` for an export.
+    """
     rows = ops.with_month_keys(ledger(spark, source))
-    write_table(rows, target, partition_by=["payment_month"])
-    return (spark.read.parquet(target).groupBy("payment_month")
-            .agg(F.count(F.lit(1)).alias("rows")))
+    first, last = rows.agg(F.min("date"), F.max("date")).first()
+    months = [] if first is None else [
+        f"{n // 12}-{n % 12 + 1:02d}" for n in range(first.year * 12 + first.month - 1,
+                                                    last.year * 12 + last.month)]
+    written = Observation()
+    counts = [F.count_if(F.col("payment_month") == m).alias(m) for m in months]
+    write_table(rows.observe(written, F.count("*").alias("rows"), *counts), target,
+                partition_by=["payment_month"], fmt=fmt)
+    return {month: n for month, n in written.get.items() if n and month != "rows"}
+
+
+def write_table_by_month(spark: SparkSession, source: str) -> DataFrame:
+    """Write the ledger by month to a new folder; one row per month with the rows written."""
+    counts = run_write_table(spark, source, new_output_dir(spark, "ledger"))
+    return spark.createDataFrame(list(counts.items()), "payment_month string, rows bigint")
 
 
 WRITE_TABLE_SQL = """

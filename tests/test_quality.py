@@ -1,6 +1,9 @@
 import pytest
+from pyspark.sql import functions as F
 
+from payweave.operators import quality as ops
 from payweave.plans import quality as jobs
+from payweave.sources.ledger_table import read_ledger_table
 from tests.compare import assert_same
 
 CASES = [
@@ -45,3 +48,24 @@ def test_repair_laws(spark, data_root, folder):
     assert ops.duplicate_salaries(once).count() == 0
     assert twice.where("demoted").count() == 0
     assert sorted(once.collect()) == sorted(twice.drop("demoted").collect())
+
+
+def test_merged_ledger_resumes_after_the_last_change(spark, sf, tmp_path):
+    """The change log grows between two runs; a third run finds nothing new."""
+    table, folder = str(tmp_path / "table"), str(tmp_path / "tables")
+    log = spark.read.parquet(f"{sf}/payment_changes.parquet")
+    middle = log.agg(F.percentile_approx("change_id", 0.5)).first()[0]
+    spark.read.parquet(f"{sf}/payments.parquet").write.parquet(f"{folder}/payments.parquet")
+    log.where(F.col("change_id") <= middle).write.parquet(f"{folder}/payment_changes.parquet")
+    assert jobs.run_payment_changes(spark, folder, table)["last_change"] == middle
+    log.where(F.col("change_id") > middle).write.mode("append").parquet(f"{folder}/payment_changes.parquet")
+    second = jobs.run_payment_changes(spark, folder, table)
+    assert second["applied_before"] == middle < second["last_change"]
+    assert jobs.run_payment_changes(spark, folder, table) == second | {"applied_before": second["last_change"]}
+    assert_same(ops.with_month_keys(read_ledger_table(spark, table)), sf, jobs.APPLY_PAYMENT_CHANGES_SQL)
+
+
+def test_ledger_is_exported_as_json(spark, tiny, tmp_path):
+    counts = jobs.run_write_table(spark, tiny, str(tmp_path / "out"), fmt="json")
+    written = spark.read.json(str(tmp_path / "out")).groupBy("payment_month").count().collect()
+    assert counts == {r[0]: r[1] for r in written}
