@@ -70,13 +70,15 @@ def _repair(payments: DataFrame, keeper: Column) -> DataFrame:
               .groupBy("employee_id", month.alias("_month"))
               .agg(F.count(F.lit(1)).alias("_n"), keeper.alias("_keeper"))
               .where(F.col("_n") > 1))
-    tagged = payments.withColumn("_month", F.when(salary, month)) \
+    # Only salaries are looked up; all other rows would meet under one null month.
+    tagged = payments.where(salary).withColumn("_month", month) \
         .join(groups, ["employee_id", "_month"], "left")
     demoted = F.col("_n").isNotNull() & (F.col("_keeper").isNull()
                                          | (F.col("id") != F.col("_keeper")))
     out = (tagged.withColumn("demoted", F.coalesce(demoted, F.lit(False)))
            .withColumn("type", F.when(F.col("demoted"), F.lit("custom")).otherwise(F.col("type")))
-           .drop("_month", "_n", "_keeper"))
+           .drop("_month", "_n", "_keeper")
+           .unionByName(payments.where(~salary).withColumn("demoted", F.lit(False))))
     return with_month_keys(out)
 
 
@@ -170,42 +172,34 @@ def check_table_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def duplicate_keys(df: DataFrame, table: str, key_name: str, key_cols: list[Column]) -> DataFrame:
-    """Values of a key held by more than one distinct row; keys with a null are exempt."""
-    value = F.concat_ws("|", *[c.cast("string") for c in key_cols])
-    has_null = F.lit(False)
-    for c in key_cols:
-        has_null = has_null | c.isNull()
-    return (df.where(~has_null)
-            .groupBy(value.alias("key_value"))
-            .agg(F.count(F.lit(1)).alias("count"))
-            .where(F.col("count") > 1)
-            .select(F.lit(table).alias("table_name"), F.lit(key_name).alias("key_name"),
-                    "key_value", "count"))
+def unique_keys(table: str) -> dict[str, Column]:
+    """The keys of a table as text; a key with a null in it is null and exempt."""
+    if table == "app_settings":
+        return {"key": F.col("key")}
+    keys = {"id": F.col("id").cast("string")}
+    if table == "users":
+        keys["email"] = F.col("email")
+    if table == "payments":
+        keys["reference"] = F.col("reference")
+        keys["employee_id|month"] = F.when(is_salary(F.col("type")), F.concat(
+            F.col("employee_id").cast("string"), F.lit("|"), month_key(F.col("date"))))
+    return keys
 
 
 def check_unique_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Primary and unique key values occurring in more than one distinct row.
 
-    Tables are de-duplicated on every column first, so exact copies count once.
+    Tables are de-duplicated on every column first, so exact copies count once. Each row then
+    gives all its keys at once, and one aggregation counts those of all tables.
     """
-    d = {name: df.distinct() for name, df in tables.items()}
-    parts = [duplicate_keys(d[t], t, "id", [F.col("id")])
-             for t in ("companies", "users", "employees", "payments") if t in d]
-    if "users" in d:
-        parts.append(duplicate_keys(d["users"], "users", "email", [F.col("email")]))
-    if "payments" in d:
-        p = d["payments"]
-        parts.append(duplicate_keys(p, "payments", "reference", [F.col("reference")]))
-        parts.append(duplicate_keys(p.where(is_salary(F.col("type"))), "payments",
-                                    "employee_id|month",
-                                    [F.col("employee_id"), month_key(F.col("date"))]))
-    if "app_settings" in d:
-        parts.append(duplicate_keys(d["app_settings"], "app_settings", "key", [F.col("key")]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    out = None
+    for name, df in tables.items():
+        keys = F.array(*[F.struct(F.lit(key).alias("key_name"), value.alias("key_value"))
+                         for key, value in unique_keys(name).items()])
+        part = df.distinct().select(F.lit(name).alias("table_name"), F.inline(keys))
+        out = part if out is None else out.unionByName(part)
+    return (out.where(F.col("key_value").isNotNull()).groupBy("table_name", "key_name", "key_value")
+            .agg(F.count(F.lit(1)).alias("count")).where(F.col("count") > 1))
 
 
 def dangling_references(child: DataFrame, child_table: str, column: str,

@@ -306,9 +306,9 @@ def run_payment_changes(spark: SparkSession, source: str, table: str) -> dict:
     """
     version, applied = last_commit(spark, table)
     if version < 0:
-        create_table(ledger(spark, source, ops.MERGED_COLUMNS), table)
-        version = 0
-    apply_to_table(changes(spark, source).where(F.col("change_id") > applied), table, version + 1)
+        create_table(ledger(spark, source, ops.MERGED_COLUMNS), table, changes(spark, source))
+    else:
+        apply_to_table(changes(spark, source).where(F.col("change_id") > applied), table, version + 1)
     version, last = last_commit(spark, table)
     return {"version": version, "applied_before": applied, "last_change": last}
 

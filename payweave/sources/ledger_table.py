@@ -15,12 +15,12 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from payweave.operators.quality import MERGED_COLUMNS, latest_changes
 
-BLOCK_IDS = 1 << 20
+BLOCK_IDS = 1 << 18
 _COMMIT = "version bigint, block bigint, folder string, last_change bigint"
 
 
@@ -49,20 +49,33 @@ def _stored_rows(spark: SparkSession, table: str, blocks: list[int] | None = Non
     return spark.read.parquet(*paths) if paths else None
 
 
-def _write_version(rows: DataFrame, table: str, version: int, last_change: int) -> None:
-    spark, folder = rows.sparkSession, f"{version}-{uuid.uuid4().hex}"
+def _write_version(rows: DataFrame, table: str, version: int) -> None:
+    spark, folder, written = rows.sparkSession, f"{version}-{uuid.uuid4().hex}", Observation()
     rows.withColumn("block", F.floor(F.col("id") / BLOCK_IDS)).repartition("block") \
+        .observe(written, F.collect_set("block").alias("blocks"), F.max("change_id").alias("last")) \
         .write.partitionBy("block").parquet(f"{table}/data/{folder}")
-    blocks = spark.read.parquet(f"{table}/data/{folder}").select("block").distinct()
-    blocks.select(F.lit(version).cast("bigint").alias("version"), F.col("block").cast("bigint"),
-                  F.lit(folder).alias("folder"), F.lit(last_change).cast("bigint").alias("last_change")) \
-        .coalesce(1).write.mode("append").parquet(f"{table}/commits")
+    commit = [(version, block, folder, written.get["last"]) for block in written.get["blocks"]]
+    spark.createDataFrame(commit, _COMMIT).coalesce(1).write.mode("append").parquet(f"{table}/commits")
 
 
-def create_table(snapshot: DataFrame, table: str) -> None:
-    """The table's first version: a ledger to which no change was applied yet."""
-    _write_version(snapshot.select(*MERGED_COLUMNS, F.lit(-1).cast("bigint").alias("change_id"),
-                                   F.lit(False).alias("deleted")), table, 0, -1)
+def _as_rows(snapshot: DataFrame) -> DataFrame:
+    return snapshot.select(*MERGED_COLUMNS, F.lit(-1).cast("bigint").alias("change_id"),
+                           F.lit(False).alias("deleted"))
+
+
+def _merged(changes: DataFrame, old: DataFrame | None) -> DataFrame:
+    new = latest_changes(changes).withColumnRenamed("payment_id", "id") \
+        .select(*MERGED_COLUMNS, "change_id", (F.col("op") == "delete").alias("deleted"))
+    rows = new if old is None else new.unionByName(old)
+    columns = [c for c in rows.columns if c != "id"]
+    return rows.groupBy("id").agg(F.max_by(F.struct(*columns), "change_id").alias("row")) \
+        .select("id", "row.*")
+
+
+def create_table(snapshot: DataFrame, table: str, changes: DataFrame | None = None) -> None:
+    """The table's first version: a ledger, with the changes logged since if there are any."""
+    rows = _as_rows(snapshot)
+    _write_version(rows if changes is None else _merged(changes, rows), table, 0)
 
 
 def apply_to_table(changes: DataFrame, table: str, version: int) -> None:
@@ -73,18 +86,9 @@ def apply_to_table(changes: DataFrame, table: str, version: int) -> None:
     spark = changes.sparkSession
     if _commits(spark, table).where(F.col("version") == version).take(1):
         return
-    last = latest_changes(changes).withColumnRenamed("payment_id", "id")
-    touched = last.groupBy(F.floor(F.col("id") / BLOCK_IDS).alias("block")) \
-        .agg(F.max("change_id").alias("last_change")).collect()
-    if not touched:
-        return
-    new = last.select(*MERGED_COLUMNS, "change_id", (F.col("op") == "delete").alias("deleted"))
-    old = _stored_rows(spark, table, [r["block"] for r in touched])
-    rows = new if old is None else new.unionByName(old)
-    columns = [c for c in rows.columns if c != "id"]
-    merged = rows.groupBy("id").agg(F.max_by(F.struct(*columns), "change_id").alias("row")) \
-        .select("id", "row.*")
-    _write_version(merged, table, version, max(r["last_change"] for r in touched))
+    touched = [r[0] for r in changes.select(F.floor(F.col("payment_id") / BLOCK_IDS)).distinct().collect()]
+    if touched:
+        _write_version(_merged(changes, _stored_rows(spark, table, touched)), table, version)
 
 
 def read_ledger_table(spark: SparkSession, table: str) -> DataFrame:
