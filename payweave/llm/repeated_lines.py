@@ -30,7 +30,8 @@ def template_of(line: Column, leading_words: int = LEADING_WORDS) -> Column:
     """The template of a line: hashes of its word count, its leading words and all that follows."""
     line = F.btrim(line)
     words = F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1
-    plain = F.regexp_replace(line, VARIABLE_FIELD, "*")
+    # Most lines hold none of the signs of a variable field, which is quickly seen.
+    plain = F.when(line.rlike("[0-9@:]"), F.regexp_replace(line, VARIABLE_FIELD, "*")).otherwise(line)
     lead = F.substring_index(plain, " ", leading_words)
     return F.xxhash64(words, lead, F.substring(plain, F.length(lead) + 1, F.length(plain)))
 
