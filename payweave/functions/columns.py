@@ -118,7 +118,8 @@ def js_number_text(c: Column) -> Column:
     d = c.try_cast("double")
     whole = (F.abs(d) >= 2.0 ** 53) | (d == F.floor(d))
     plain = F.rtrim(d.cast("string").try_cast("decimal(38,22)").cast("string"), F.lit("0"))
-    return F.when(d.isNull(), c) \
+    # Whole numbers stay as they are written: a double could not hold all their digits.
+    return F.when(d.isNull() | c.rlike(r"^-?[0-9]+\z"), c) \
         .when(whole & (F.abs(d) < 1e21), d.cast("decimal(38,0)").cast("string")) \
         .when(~whole & (F.abs(d) >= 1e-6), plain).otherwise(d.cast("string"))
 
