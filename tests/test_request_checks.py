@@ -35,7 +35,7 @@ def _rows(df):
     return {r[0]: tuple(r)[1:] for r in df.collect()}
 
 
-def _with_verdict(errors):
+def _with_valid(errors):
     return {seq: (found, not found) for seq, found in errors.items()}
 
 
@@ -47,13 +47,13 @@ def test_payment_input(spark, source):
                              ("amount_cfa_invalid", not (number(b.get("amountCFA")) or 0) > 0),
                              ("amount_usd_invalid", not (number(b.get("amountUSD")) or 0) > 0),
                              ("date_invalid", real_date(b.get("date")) is None)) if bad]
-    assert _rows(admission.validate_payment_requests(spark, source)) == _with_verdict(errors)
+    assert _rows(admission.validate_payment_requests(spark, source)) == _with_valid(errors)
 
 
 def test_company_and_user_input(spark, source):
     errors = {r["seq"]: ["invalid_json"] if b is None else ["name_required"] * _blank(b.get("name"))
               for r, b, _ in _log(source, "POST /api/companies", "PUT /api/companies/{id}")}
-    assert _rows(master_data.validate_company_requests(spark, source)) == _with_verdict(errors)
+    assert _rows(master_data.validate_company_requests(spark, source)) == _with_valid(errors)
     errors = {}
     for r, b, _ in _log(source, "POST /api/auth/register", "PUT /api/auth/profile"):
         if b is None:
@@ -66,7 +66,7 @@ def test_company_and_user_input(spark, source):
             ("last_name_required", _blank(b.get("lastName"))), ("email_required", _blank(email)),
             ("email_invalid", not _blank(email) and not re.fullmatch(rf"{part}@{part}\.{part}", email)))
             if bad]
-    assert _rows(master_data.validate_user_requests(spark, source)) == _with_verdict(errors)
+    assert _rows(master_data.validate_user_requests(spark, source)) == _with_valid(errors)
 
 
 def test_setting_input(spark, source):
