@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payweave.llm.common import corpus_table, stored, use_small_batches
-from payweave.llm.decontamination import find_contamination
+from payweave.llm.decontamination import WINDOW_WORDS, find_contamination
 from payweave.llm.near_duplicates import find_near_duplicates
 from payweave.llm.packing import pack_documents
 from payweave.llm.queries import TOXIC_FROM, toxicity_lexicon
@@ -43,9 +43,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no passage of the benchmark."""
+    """Documents that hold no passage of the benchmark.
+
+    A passage is a whole window of words in a row. Shorter benchmark items, such as a single
+    "yes", count only where they make up half of a document.
+    """
     found = find_contamination(docs, corpus_table(spark, folder, "benchmark"))
-    return _without(docs, found.where("contaminated"))
+    passage = (F.col("longest_hit") >= WINDOW_WORDS) | (F.col("n_hit") * 2 >= F.col("n_words"))
+    return _without(docs, found.where(F.col("contaminated") & passage))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

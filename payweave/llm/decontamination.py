@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payweave.llm.common import stored
@@ -27,13 +27,13 @@ BITMAP_BITS = 23
 def find_contamination(docs: DataFrame, items: DataFrame,
                        window_words: int = WINDOW_WORDS) -> DataFrame:
     """One row per row of ``docs(doc_id, text)``: doc_id, n_words, n_hit, n_items,
-    items_sha256, contaminated.
+    items_sha256, contaminated, longest_hit.
 
     Words are runs of letters, digits and non-ASCII characters, ASCII letters in
     lower case. Each ``window_words`` consecutive words of an item are a window;
     a shorter item is one window; null texts and items without words have none.
-    A document word within any occurrence of a window is hit. ``items_sha256`` is
-    the digest of the ids of all items found, sorted as strings and joined by
+    A document word within any occurrence of a window is hit; ``longest_hit`` is the
+    longest unbroken run of such words. ``items_sha256`` is the digest of the ids of all items found, sorted as strings and joined by
     commas; an item without id counts as found but has no place in that list.
     Rows that share a doc_id share its hits. Other columns are ignored.
     """
@@ -66,17 +66,27 @@ def find_contamination(docs: DataFrame, items: DataFrame,
     covered = hits.groupBy("doc_id").agg(F.sort_array(F.collect_set(
         F.struct("start", (F.col("start") + F.col("words")).alias("stop")))).alias("spans"))
     covered = covered.select(F.col("doc_id").alias("hit_id"), F.aggregate(
-        "spans", F.struct(F.lit(0).alias("hit"), F.lit(0).alias("upto")),
-        lambda s, x: F.struct(
-            (s.hit + F.greatest(F.lit(0), x.stop - F.greatest(s.upto, x.start))).alias("hit"),
-            F.greatest(s.upto, x.stop).alias("upto"))).hit.cast("bigint").alias("n_hit"))
+        "spans", F.struct(*[F.lit(0).alias(c) for c in ("hit", "upto", "since", "longest")]),
+        _add_span).alias("all")) \
+        .select("hit_id", F.col("all.hit").cast("bigint").alias("n_hit"),
+                F.col("all.longest").cast("bigint").alias("longest_hit"))
     hit = covered.join(found, covered.hit_id == found.doc_id).drop("doc_id")
     n_hit = F.coalesce("n_hit", F.lit(0).cast("bigint"))
     return marked.join(hit, marked.doc_id == hit.hit_id, "left").select(
         "doc_id", "n_words", n_hit.alias("n_hit"),
         F.coalesce("n_items", F.lit(0).cast("bigint")).alias("n_items"),
         F.sha2(F.coalesce("ids", F.lit("")), 256).alias("items_sha256"),
-        (n_hit > 0).alias("contaminated"))
+        (n_hit > 0).alias("contaminated"),
+        F.coalesce("longest_hit", F.lit(0).cast("bigint")).alias("longest_hit"))
+
+
+def _add_span(state: Column, span: Column) -> Column:
+    """Words hit so far, where they end, since where they are unbroken, and the longest such run."""
+    since = F.when(span.start > state.upto, span.start).otherwise(state.since)
+    upto = F.greatest(state.upto, span.stop)
+    return F.struct(
+        (state.hit + F.greatest(F.lit(0), span.stop - F.greatest(state.upto, span.start))).alias("hit"),
+        upto.alias("upto"), since.alias("since"), F.greatest(state.longest, upto - since).alias("longest"))
 
 
 def fingerprints(words: np.ndarray, n: int, window_words: int) -> np.ndarray:

@@ -118,7 +118,9 @@ def _possible_pairs(placed, whole, percent):
 
     Two documents share the rare shingles that a join finds, and at most all of their
     others. The first kind is joined on the shingles themselves, each of which few
-    documents hold; pairs without one need so few rare shingles that hardly any are left.
+    documents hold. Pairs without one meet in their bands, but only documents with so few
+    rare shingles that the others can suffice take part; in a band that very many
+    documents share, hardly any are left.
     """
     members = placed.select("doc_id", "component", "n_shingles").distinct()
     held = members.join(whole.select("doc_id", "shingles"), "doc_id") \
@@ -145,6 +147,7 @@ def _possible_pairs(placed, whole, percent):
         sharing = sharing.join(members.select(*[F.col(c).alias(f"{c}_{side}")
                                                 for c in members.columns]), f"doc_id_{side}")
     one, two = sides(placed.select("band", "doc_id", "component").join(members, "doc_id")
+                     .where(F.col("others") * 100 >= F.col("n_shingles") * percent)
                      .select("band", "doc_id", "component", "n_shingles", "others"))
     banded = one.join(two, "band").where(apart & enough(F.lit(0)))
     pairs = [rows.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))

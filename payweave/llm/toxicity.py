@@ -74,6 +74,7 @@ def learn_lexicon(rows: DataFrame, exceptions: tuple[str, ...] = (),
     At most about ``max_rows`` rows are used, picked by a hash of their id. An
     entry is taken while it covers toxic documents that no earlier entry covers,
     so the words of one text that was copied often do not fill the lexicon.
+    Pairs of words that hold an entry, but stand in clean rows only, join ``exceptions``.
     Without toxic rows the lexicon is empty and every score is 0.
     """
     rows = rows.where("toxic in (0, 1) and text is not null")
@@ -96,6 +97,7 @@ def learn_lexicon(rows: DataFrame, exceptions: tuple[str, ...] = (),
     seen = rows.where("toxic = 1").select(
         _matches(Lexicon(weights, exceptions))("text").alias("terms")).collect()
     chosen = _cover([set(r.terms) for r in seen], weights)
+    exceptions += _harmless_phrases(rows, Lexicon(chosen, exceptions))
     draft = Lexicon(chosen, exceptions)
     rates = rows.select("toxic", _rate(draft)("text").alias("rate")).toPandas()
     return Lexicon(chosen, exceptions, _pivot(rates.rate.to_numpy(), rates.toxic.to_numpy() == 1))
@@ -134,6 +136,36 @@ def _cover(documents: list[set[str]], weights: dict[str, float]) -> dict[str, fl
     return chosen
 
 
+def _harmless_phrases(rows: DataFrame, lexicon: Lexicon) -> tuple[str, ...]:
+    """Word pairs around entries that several clean rows hold and no toxic one does."""
+    held = rows.select("toxic", F.explode(_phrases(lexicon)("text")).alias("phrase")) \
+        .groupBy("phrase").agg(F.count("*").alias("rows"), F.sum("toxic").alias("toxic"))
+    found = held.where((F.col("toxic") == 0) & (F.col("rows") >= MIN_DOCUMENTS)) \
+        .orderBy(F.desc("rows"), "phrase").limit(MAX_ENTRIES).collect()
+    return tuple(r.phrase for r in found)
+
+
+def phrases_around(folded: str, lexicon: Lexicon) -> set[str]:
+    """Each word of a folded text that holds an entry, with the word before it and the one after."""
+    found = set()
+    for lo, _ in find_places(folded, lexicon):
+        end = folded.index(" ", lo + 1)
+        before = folded.rfind(" ", 0, lo)
+        after = folded.find(" ", end + 1)
+        if before >= 0:
+            found.add(folded[before + 1:end])
+        if after >= 0:
+            found.add(folded[lo + 1:after])
+    return found
+
+
+def _phrases(lexicon):
+    @F.pandas_udf("array<string>")
+    def phrases(texts: pd.Series) -> pd.Series:
+        return pd.Series([sorted(phrases_around(fold(t), lexicon)) for t in texts])
+    return phrases
+
+
 def _pivot(rates: np.ndarray, toxic: np.ndarray) -> float:
     """The rate that parts toxic from clean rows with the fewest errors."""
     order = np.argsort(rates, kind="stable")
@@ -158,13 +190,18 @@ def _automaton(terms: tuple[str, ...], exceptions: tuple[str, ...]):
 
 def find_terms(folded: str, lexicon: Lexicon) -> list[str]:
     """The lexicon's entries in a folded text, once for each place outside exception phrases."""
+    return [term for _, term in find_places(folded, lexicon)]
+
+
+def find_places(folded: str, lexicon: Lexicon) -> list[tuple[int, str]]:
+    """Where the entries that ``find_terms`` gives begin (at the blank before the word)."""
     automaton = _automaton(tuple(lexicon.weights), lexicon.exceptions)
     if not len(automaton):
         return []
-    hits = [(end - len(term), end, term, excuse)
+    hits = [(end + 1 - len(term), end, term, excuse)
             for end, (term, excuse) in automaton.iter(folded)]
     excused = [(lo, hi) for lo, hi, _, excuse in hits if excuse]
-    return [term for lo, hi, term, excuse in hits
+    return [(lo, term) for lo, hi, term, excuse in hits
             if not excuse and not any(a <= lo and hi <= b for a, b in excused)]
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from payweave.llm.language import CLASSES, code_lengths, learn_languages, predict_language
 from payweave.llm.quality import learn_rules, text_statistics
-from payweave.llm.toxicity import Lexicon, find_terms, fold, learn_lexicon, toxicity_score
+from payweave.llm.toxicity import (Lexicon, find_terms, fold, learn_lexicon, phrases_around,
+                                   toxicity_score)
 from tests.llm.corpus import text_of, word_list
 
 
@@ -117,3 +118,24 @@ def test_toxic_texts_are_found_in_disguise(spark):
     assert share_right([(r.toxic, int(r.s >= 0.5)) for r in found if r.doc_id % 2 and r.doc_id < 300]) > 0.97
     assert [r.s for r in found if r.doc_id >= 300] == [0, 0, 0]
     assert learn_lexicon(docs.where("toxic = 0")).weights == {}
+
+
+def test_phrases_are_the_words_beside_an_entry():
+    lexicon = Lexicon({" bad ": 2.0, " gros": 1.0}, ("not bad",))
+    assert phrases_around(" bad dog grosser ", lexicon) == {"bad dog", "dog grosser"}
+    assert phrases_around(" bad ", lexicon) == phrases_around(" not bad ", lexicon) == set()
+
+
+def test_harmless_phrases_are_learned(spark):
+    """The made-up insult is also half of a dish, which clean texts mention."""
+    rng, words = random.Random(10), word_list(10)
+    rows = []
+    for i in range(1200):
+        text, toxic = text_of(rng, words, 30), int(i % 3 == 0)
+        rows.append((i, text + (" grobnik" * 3 if toxic else " grobnik soup" if i % 40 == 1 else ""), toxic))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    lexicon = learn_lexicon(docs)
+    assert "grobnik soup" in lexicon.exceptions
+    assert find_terms(fold("Grobnik soup"), lexicon) == []
+    assert " grobnik " in find_terms(fold("you gr0bnik, eat soup"), lexicon)
+    assert learn_lexicon(docs.where("toxic = 1")).exceptions == ()

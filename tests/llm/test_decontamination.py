@@ -2,6 +2,7 @@ import hashlib
 import random
 import re
 
+import corpus_pipeline
 from payweave.llm.decontamination import find_contamination
 from tests.llm.corpus import text_of, word_list
 
@@ -22,7 +23,15 @@ def brute_force(text, items):
                 hit.update(range(i, i + n))
                 found.add(str(item))
     return (len(words), len(hit), len(found),
-            hashlib.sha256(",".join(sorted(found)).encode()).hexdigest(), bool(hit))
+            hashlib.sha256(",".join(sorted(found)).encode()).hexdigest(), bool(hit), longest_run(hit))
+
+
+def longest_run(places):
+    longest = run = 0
+    for i in range(max(places, default=-1) + 1):
+        run = run + 1 if i in places else 0
+        longest = max(longest, run)
+    return longest
 
 
 def test_hits_equal_a_search_for_every_window(spark):
@@ -47,3 +56,18 @@ def test_without_items_nothing_is_contaminated(spark):
     items = spark.createDataFrame([], "item_id bigint, text string")
     assert [r.contaminated for r in find_contamination(docs, items).collect()] == [False, False]
     assert find_contamination(docs.limit(0), items).count() == 0
+
+
+def test_pipeline_keeps_documents_with_short_answers(spark, tmp_path):
+    """A benchmark answer of one word is no passage, unless the document is little more than it."""
+    rng, words = random.Random(15), word_list(15)
+    passage = text_of(rng, words, 12)
+    spark.createDataFrame([(1, "yes"), (2, passage), (3, None)], "item_id bigint, text string") \
+        .write.parquet(str(tmp_path / "benchmark.parquet"))
+    long = text_of(rng, words, 40)
+    docs = [(1, f"yes {long} yes, yes yes"), (2, f"{long} {passage} {long}"), (3, "Yes. OK"), (4, None),
+            (5, ""), (None, passage), (6, " ".join(["yes", *words[:3]] * 12))]
+    docs = spark.createDataFrame([(i, t, 0) for i, t in docs], "doc_id bigint, text string, n_hit int")
+    kept = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} == {1, 4, 5, None, 6}
