@@ -30,7 +30,9 @@ PREFIX_LENGTHS = (4, 5, 6, 7, 8)
 MAX_TRAINING_ROWS = 10_000
 MAX_CANDIDATES = 5_000
 MAX_ENTRIES = 1_000
-MIN_DOCUMENTS = 4
+#: Toxic documents that an entry needs, and clean ones that excuse a phrase.
+MIN_DOCUMENTS = 2
+MIN_EXCUSING = 4
 
 
 @dataclass(frozen=True)
@@ -140,7 +142,7 @@ def _harmless_phrases(rows: DataFrame, lexicon: Lexicon) -> tuple[str, ...]:
     """Word pairs around entries that several clean rows hold and no toxic one does."""
     held = rows.select("toxic", F.explode(_phrases(lexicon)("text")).alias("phrase")) \
         .groupBy("phrase").agg(F.count("*").alias("rows"), F.sum("toxic").alias("toxic"))
-    found = held.where((F.col("toxic") == 0) & (F.col("rows") >= MIN_DOCUMENTS)) \
+    found = held.where((F.col("toxic") == 0) & (F.col("rows") >= MIN_EXCUSING)) \
         .orderBy(F.desc("rows"), "phrase").limit(MAX_ENTRIES).collect()
     return tuple(r.phrase for r in found)
 
