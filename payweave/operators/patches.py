@@ -21,6 +21,7 @@ from payweave.functions import (exact_amount, month_key, number_or_null, reason_
 from payweave.operators.admission import decide_status
 from payweave.operators.quality import hire_moment, is_salary
 from payweave.schemas import PAYMENT_STATUSES, PAYMENT_TYPES, USD
+from payweave.session import stored
 from payweave.sources.requests import body, of_route
 
 PATCH_ROUTE = "PUT /api/payments/{id}"
@@ -66,19 +67,23 @@ def apply_payment_patches(api_requests: DataFrame, ledger: DataFrame, employees:
     """The payment's values after each update, or nulls with the reason why it was refused.
 
     Absent, null, empty and zero fields keep the old value; negative amounts are stored. A
-    sent date decides the status anew. The reference never changes.
+    sent date decides the status anew. The reference never changes. Copies of a payment in the
+    ledger count once.
     """
     r = payment_patches(api_requests, as_of if isinstance(as_of, Column) else F.lit(as_of))
     emp = employees.select(F.col("id").alias("employee_id"), F.col("company_id").alias("_owner"),
                            hire_moment(employees).alias("_hire_at"))
-    # The search starts from the named payments: few of a large ledger.
+    # The search starts from the named payments: few of a large ledger. Copies go after it, so
+    # that the ledger is moved once.
     book = (ledger.select(F.col("id").alias("payment_id"), "employee_id", "reference", *VALUES)
-            .join(r.select("payment_id").distinct(), "payment_id", "left_semi")
+            .join(r.select("payment_id").distinct(), "payment_id", "left_semi").distinct()
             .join(emp, "employee_id", "left").withColumn("type", F.coalesce("type", F.lit("salary"))))
     found = F.coalesce(F.col("_owner") == F.col("company_id"), F.lit(False))
     early = F.coalesce(F.col("new_date").cast("timestamp") < F.col("_hire_at"), F.lit(False))
     r = r.join(book, "payment_id", "left").withColumn("reason", reason_chain(
         (~F.col("body_ok"), "invalid_input"), (~found, "payment_not_found"), (early, "before_hire_date")))
+    # Several steps read the updates with their payments; each would search the ledger again.
+    r = stored(r.drop("company_id", "body_ok", "_owner", "_hire_at"), "payment-patches")
     refused = r.where("reason is not null").select("seq", "payment_id", "reason")
     return _replayed(r.where("reason is null"), ledger) \
         .unionByName(refused, allowMissingColumns=True)
@@ -95,8 +100,8 @@ def _replayed(patches: DataFrame, ledger: DataFrame) -> DataFrame:
         "employee_id", F.explode(F.array("date", "new_date")).alias("date")) \
         .select("employee_id", month_key(F.col("date")).alias("month")).dropna().distinct()
     held = (ledger.where(is_salary(F.col("type")))
-            .select("employee_id", month_key(F.col("date")).alias("month"))
-            .join(months, ["employee_id", "month"], "left_semi")
+            .select("id", "employee_id", month_key(F.col("date")).alias("month"))
+            .join(months, ["employee_id", "month"], "left_semi").distinct()
             .groupBy("employee_id", "month").agg(F.count("*").alias("salaries")))
     held = held.withColumnRenamed("employee_id", "by_employee")
     columns = ["by_employee", "by_payment", "seq", "payment_id", "reference", "bad_value", "date_sent",

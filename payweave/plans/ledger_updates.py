@@ -14,7 +14,7 @@ from payweave.sources.tables import ledger, read_table, requests, write_table
 
 def apply_payment_patches(spark: SparkSession, source: str, as_of=AS_OF) -> DataFrame:
     """Merged values of each logged payment patch, or the reason it was refused."""
-    return patches.apply_payment_patches(requests(spark, source), ledger(spark, source),
+    return patches.apply_payment_patches(requests(spark, source), read_table(spark, source, "payments"),
                                          read_table(spark, source, "employees"), as_of)
 
 

@@ -127,3 +127,17 @@ def test_trigger_replay_against_brute_force(spark):
     ], REQUESTS)
     out = ops.replay_settlement_triggers(reqs, ledger).collect()
     assert [(r["id"], r["settled_by"]) for r in out] == [(3, 1)]
+
+
+def test_patches_count_copied_payments_once(spark):
+    ledger, employees = _seed(spark)
+    reqs = _patch(spark, [(1, '{"amountCFA": 5}'), (2, '{"date": "2025-02-03"}'), (9, "{}")])
+    want = patches.apply_payment_patches(reqs, ledger, employees, dt.date(2025, 1, 20)).collect()
+    got = patches.apply_payment_patches(reqs, ledger.union(ledger), employees, dt.date(2025, 1, 20)).collect()
+    assert len(want) == 3 and sorted(map(str, got)) == sorted(map(str, want))
+
+
+def test_patches_search_the_ledger_once_for_payments_and_once_for_salaries(spark, tiny):
+    plan = jobs.apply_payment_patches(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
+    # The named payments were found before this plan; only the salaries of their months are left.
+    assert sum("Relation" in line and "payment_month" in line for line in plan.splitlines()) == 1
