@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payweave.functions import month_key
@@ -21,14 +21,16 @@ def audit_payment_changes(ledger: DataFrame, changes: DataFrame) -> DataFrame:
     does to its own payment follows from that payment's previous row. Whether another payment holds
     its reference, or is a salary of its employee and month, is a running count of holders per key.
     """
-    values = ["payment_id", "op", "employee_id", "reference", "date", "type"]
-    rows = ledger.select(F.lit(None).cast("bigint").alias("change_id"), F.col("id").alias("payment_id"),
-                         F.lit("ledger").alias("op"), *values[2:]) \
-        .unionByName(changes.select("change_id", *values))
+    values = ["employee_id", "reference", "date", "type"]
+    ledger = ledger.select(F.lit(None).cast("bigint").alias("change_id"), F.col("id").alias("payment_id"),
+                           F.lit("ledger").alias("op"), *values)
+    changes = changes.select("change_id", "payment_id", "op", *values)
+    changed = ledger.join(changes.select("payment_id"), "payment_id", "left_semi").distinct()
     order = Window.partitionBy("payment_id").orderBy(F.asc_nulls_first("change_id"))
-    rows = rows.withColumn("before", F.lag(F.struct("op", "employee_id", "reference")).over(order)) \
+    rows = changed.unionByName(changes) \
+        .withColumn("before", F.lag(F.struct("op", "employee_id", "reference")).over(order)) \
         .withColumn("ended_by", F.lead("change_id").over(order))
-    return _own_faults(rows).unionByName(_collisions(rows))
+    return _own_faults(rows).unionByName(_collisions(ledger, changes, rows))
 
 
 def _own_faults(rows):
@@ -43,32 +45,40 @@ def _own_faults(rows):
         "change_id", "payment_id", F.explode(F.array_compact(F.array(*rules))).alias("rule"))
 
 
-def _collisions(rows):
+def _held_keys() -> Column:
+    """The keys that a payment holds: its reference, and a salary's employee and month."""
+    month = month_key(F.col("date"))
+    return F.array_compact(F.array(
+        F.when(F.col("reference").isNotNull(),
+               F.struct(F.lit("reference_taken").alias("rule"), F.col("reference").alias("key"))),
+        F.when(is_salary(F.col("type")) & F.col("employee_id").isNotNull() & month.isNotNull(),
+               F.struct(F.lit("duplicate_salary").alias("rule"),
+                        F.concat_ws(" ", F.col("employee_id"), month).alias("key")))))
+
+
+def _collisions(ledger, changes, rows):
     """Changes that give a payment a key which another payment holds at that moment.
 
-    A version of a payment holds its keys from its own change to the payment's next one. Ledger
-    rows all start before the first change, so those of one key shrink to one row at once; the
-    changes of a key are counted in blocks, and a running sum over the blocks joins them up.
+    A version of a payment holds its keys from its own change to the payment's next one. Of the
+    ledger only the holders of keys that changes name are counted; the named keys are looked up
+    by hash, so that the ledger is not sorted for it. The changes of a key are counted in
+    blocks, and a running sum over the blocks joins them up.
     """
-    month = month_key(F.col("date"))
-    keys = [F.when(F.col("reference").isNotNull(),
-                   F.struct(F.lit("reference_taken").alias("rule"), F.col("reference").alias("key"))),
-            F.when(is_salary(F.col("type")) & F.col("employee_id").isNotNull() & month.isNotNull(),
-                   F.struct(F.lit("duplicate_salary").alias("rule"),
-                            F.concat_ws(" ", F.col("employee_id"), month).alias("key")))]
-    start = F.struct(F.col("change_id").alias("at"), F.lit(1).alias("step"),
-                     F.when(F.col("change_id").isNotNull(), F.col("payment_id")).alias("payment_id"))
+    key = ["rule", "key"]
+    none = F.lit(None).cast("bigint")
+    named = changes.where("op != 'delete'").select(F.explode(_held_keys()).alias("held")).select("held.*")
+    at_first = ledger.select(F.explode(_held_keys()).alias("held"), "payment_id").select("held.*", "payment_id") \
+        .join(named.hint("shuffle_hash"), key, "left_semi").distinct() \
+        .select(*key, none.alias("at"), F.lit(1).alias("step"), none.alias("payment_id"))
+    start = F.when(F.col("change_id").isNotNull(),
+                   F.struct(F.col("change_id").alias("at"), F.lit(1).alias("step"), "payment_id"))
     end = F.when(F.col("ended_by").isNotNull(),
-                 F.struct(F.col("ended_by").alias("at"), F.lit(-1).alias("step"),
-                          F.lit(None).cast("bigint").alias("payment_id")))
+                 F.struct(F.col("ended_by").alias("at"), F.lit(-1).alias("step"), none.alias("payment_id")))
     steps = rows.where("op != 'delete'") \
-        .select(F.explode(F.array_compact(F.array(*keys))).alias("held"),
-                F.array_compact(F.array(start, end)).alias("steps")) \
-        .select("held.rule", "held.key", F.explode("steps").alias("s")) \
-        .groupBy("rule", "key", F.col("s.at").alias("at")) \
-        .agg(F.sum("s.step").alias("step"), F.max("s.payment_id").alias("payment_id")) \
+        .select(F.explode(_held_keys()).alias("held"), F.array_compact(F.array(start, end)).alias("steps")) \
+        .select("held.*", F.inline("steps")).unionByName(at_first) \
+        .groupBy(*key, "at").agg(F.sum("step").alias("step"), F.max("payment_id").alias("payment_id")) \
         .withColumn("block", F.coalesce(F.floor(F.col("at") / AUDIT_BLOCK), F.lit(-1)))
-    key = ["rule", "key"]
     so_far = Window.partitionBy(*key).orderBy("block")
     blocks = steps.groupBy(*key, "block").agg(F.sum("step").alias("total"),
                                               F.max("payment_id").alias("changed")) \

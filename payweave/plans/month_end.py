@@ -14,8 +14,7 @@ from payweave.sources.tables import changes, ledger, read_table, write_table
 
 def audit_payment_changes(spark: SparkSession, source: str) -> DataFrame:
     """Logged ledger changes that the payroll rules forbid, one row per broken rule."""
-    return ops.audit_payment_changes(
-        ledger(spark, source, ["id", "employee_id", "reference", "date", "type"]), changes(spark, source))
+    return ops.audit_payment_changes(read_table(spark, source, "payments"), changes(spark, source))
 
 
 AUDIT_PAYMENT_CHANGES_SQL = """

@@ -44,6 +44,12 @@ def test_audit_of_each_rule(spark):
                      (6, 3, "payment_missing")}
 
 
+def test_audit_takes_copies_of_ledger_rows_as_one_payment(spark, sf):
+    book, log = read_table(spark, sf, "payments"), changes(spark, sf)
+    once, twice = ops.audit_payment_changes(book, log), ops.audit_payment_changes(book.union(book), log)
+    assert once.exceptAll(twice).count() == twice.exceptAll(once).count() == 0 < once.count()
+
+
 def test_audit_counts_over_block_borders(spark, sf, monkeypatch):
     whole = ops.audit_payment_changes(ledger(spark, sf), changes(spark, sf))
     monkeypatch.setattr(ops, "AUDIT_BLOCK", 7)
