@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payweave.llm.common import stored
+
 #: Cyrillic and Greek letters that look like Latin ones, and digits and signs used as letters.
 LOOK_ALIKES = dict(zip("авеікмнорстухѕјԁαβεικνορτυχ0134578@$", "abeikmhopctyxsjdabeikvoptuxoieastbas"))
 #: The planes that hold letters, mathematical ones included.
@@ -82,7 +84,8 @@ def learn_lexicon(rows: DataFrame, exceptions: tuple[str, ...] = (),
     rows = rows.where("toxic in (0, 1) and text is not null")
     share = int(min(1.0, max_rows / max(1, rows.count())) * (1 << 20))
     rows = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share)
-    rows = rows.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
+    # Every later step reads these rows, whose selection may take a join of whole texts.
+    rows = stored(rows.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic")), "toxicity-rows")
     counts = rows.mapInArrow(_count_terms, "term string, toxic bigint, clean bigint") \
         .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     totals = counts.where("term = ''").first()

@@ -120,6 +120,21 @@ def test_toxic_texts_are_found_in_disguise(spark):
     assert learn_lexicon(docs.where("toxic = 0")).weights == {}
 
 
+def test_a_lexicon_selects_its_rows_once(spark):
+    """Made-up texts; their selection is run for a count of the rows and to keep them."""
+    read = spark.sparkContext.accumulator(0)
+
+    def selected(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    docs = spark.createDataFrame([(i, "grobnik soup" if i % 2 else "tomato soup", i % 2) for i in range(40)],
+                                 "doc_id bigint, text string, toxic int")
+    assert learn_lexicon(docs.mapInArrow(selected, docs.schema)).weights
+    assert read.value == 2 * 40
+
+
 def test_phrases_are_the_words_beside_an_entry():
     lexicon = Lexicon({" bad ": 2.0, " gros": 1.0}, ("not bad",))
     assert phrases_around(" bad dog grosser ", lexicon) == {"bad dog", "dog grosser"}
