@@ -7,10 +7,15 @@ bytes before, whose parents are those for the one byte before, and so on. Gibbs
 draws the seating of each word anew given all others, and the probabilities of
 several seatings are averaged.
 
-The contexts of a word are the frequent words that may stand before it; all others share
-one. So all contexts of a word can lie in one group of words, and what such groups need of
-each other are the totals of a bounded number of restaurants. Frequent words are
-scored where the texts are; all others meet their counts in a shuffle.
+The contexts in these restaurants are the frequent words; all rare words share one. So all
+contexts of a word can lie in one group of words, and what such groups need of each other are
+the totals of a bounded number of restaurants. Frequent words are scored where the texts
+are; all others meet their counts in a shuffle.
+
+Each rare word is a context of its own as well, a restaurant without discount whose parent is the
+shared one. After a rare word c, seen N times and n of them before w, the probability of w is
+(n + RARE_STRENGTH * shared) / (N + RARE_STRENGTH). N is known where c is scored, and n is kept with
+whichever of the two words is rare, so this needs no shuffle of its own.
 """
 
 from __future__ import annotations
@@ -32,11 +37,13 @@ from payweave.llm.word_hashes import SPACES, hash_words
 #: A word is frequent if at least this part of all training tokens are it: at most 1000 are.
 FREQUENT = 0.001
 #: Words are dealt into groups so that a group has about so many tokens.
-GROUP_TOKENS = 6_000_000
+GROUP_TOKENS = 2_000_000
 #: Texts that a task takes together; words are counted once in them.
-TEXT_BYTES = 1 << 23
+TEXT_BYTES = 1 << 22
 MOST_TEXTS = 1 << 16
 STRENGTH = 1.0
+#: The same for the restaurants of single rare words, whose few customers tell less.
+RARE_STRENGTH = 32.0
 SETTLING_ROUNDS = 2
 SEATINGS = 3
 #: Chances are summed over tasks as whole numbers of such parts, in any order alike.
@@ -288,21 +295,32 @@ def _column(table: pa.Table, name: str) -> pa.Array:
 
 
 def _contexts(codes, words, frequent):
-    """The context of each token: the place of the word before it among the frequent ones, or 0."""
+    """The place of each word among the frequent ones, or 0, and the tokens before and after each."""
     place = np.asarray(pc.fill_null(pc.add(pc.index_in(words, frequent), 1), 0))
-    before = np.concatenate([[len(words) - 1], codes[:-1]]) if len(codes) else codes
-    return place, place[before]
+    end = [len(words) - 1]
+    return place, np.concatenate([end, codes])[:-1], np.concatenate([codes, end])[1:]
 
 
-def _groups_of(words: pa.Array, groups: int) -> np.ndarray:
-    """The group that each word belongs to; END is in the first."""
+def _hashes(words: pa.Array) -> np.ndarray:
+    """A hash of each word; that of END is 0."""
     hashes, first = hash_words(words, SPACES)
-    out = np.zeros(len(words), np.int64)
+    out = np.zeros(len(words), np.uint64)
     some = np.diff(first) > 0
-    out[some] = (hashes[first[:-1][some]] % np.uint64(groups)).astype(np.int64)
+    out[some] = hashes[first[:-1][some]]
     return out
 
 
+def _groups_of(hashes: np.ndarray, groups: int) -> np.ndarray:
+    """The group that each word belongs to; END is in the first."""
+    return (hashes % np.uint64(groups)).astype(np.int64)
+
+
+def _pair_keys(word: np.ndarray, neighbour: np.ndarray) -> np.ndarray:
+    """One number for a word and its neighbour: the hash of a rare word before it, or the place of
+    a frequent word after it."""
+    return neighbour.astype(np.uint64) + (word.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+
+
 def _joined(words: pa.Array) -> bytes:
     """Words in one run of bytes, with line ends between them."""
     lines = pa.LargeListArray.from_arrays(pa.array([0, len(words)], pa.int64()), words)
@@ -333,8 +351,12 @@ def _frequent_words(texts: DataFrame) -> tuple[pa.Array, int]:
     return pa.array([END, *[r["word"] for r in rows]], pa.large_string()), total
 
 
-_COUNTS = "`group` bigint, words binary, sizes binary, contexts binary, counts binary"
-_COUNT_NAMES = ["group", "words", "sizes", "contexts", "counts"]
+#: ``pairs`` are the neighbours of rare words, word by word as ``pair_sizes`` says; once all counts of
+#: a group are merged, they are sorted keys of word and neighbour.
+_COUNTS = "`group` bigint, words binary, sizes binary, contexts binary, counts binary, " \
+          "pair_sizes binary, pairs binary, pair_counts binary"
+_PAIR_NAMES = ["pair_sizes", "pairs", "pair_counts"]
+_COUNT_NAMES = ["group", "words", "sizes", "contexts", "counts", *_PAIR_NAMES]
 
 
 def _count_words(frequent, groups):
@@ -342,26 +364,46 @@ def _count_words(frequent, groups):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _text_groups(batches):
             codes, _, words = text_tokens(_column(table, "text"))
-            _, context = _contexts(codes, words, frequent)
-            keys, times = np.unique(codes * (len(frequent) + 1) + context, return_counts=True)
+            place, before, after = _contexts(codes, words, frequent)
+            keys, times = np.unique(codes * (len(frequent) + 1) + place[before], return_counts=True)
             word, context = np.divmod(keys, len(frequent) + 1)
-            group = _groups_of(words, groups)[word]
-            order = np.argsort(group, kind="stable")
-            borders = np.searchsorted(group[order], np.arange(groups + 1))
-            yield _batch([_counted(g, words, word[own], context[own], times[own])
-                          for g in range(groups)
-                          if len(own := order[borders[g]:borders[g + 1]])])
+            hashes = _hashes(words)
+            pairs = _rare_pairs(codes, place, before, after, hashes)
+            group = _groups_of(hashes, groups)
+            own, own_pairs = (_by_group(group[w], groups) for w in (word, pairs[0]))
+            yield _batch([_counted(g, words, word[own[g]], context[own[g]], times[own[g]],
+                                   *[x[own_pairs[g]] for x in pairs])
+                          for g in range(groups) if len(own[g])])
     return count
 
 
-def _counted(group, words, word, context, times):
+def _by_group(group: np.ndarray, groups: int) -> list[np.ndarray]:
+    """Where the rows of each group are, in their order."""
+    order = np.argsort(group, kind="stable")
+    return np.split(order, np.searchsorted(group[order], np.arange(1, groups)))
+
+
+def _rare_pairs(codes, place, before, after, hashes):
+    """Rare words, their neighbours (see ``_pair_keys``), and how often they met, by word."""
+    rare = place[codes] == 0
+    behind, ahead = rare & (place[before] == 0), rare & (place[after] > 0)
+    word = np.concatenate([codes[behind], codes[ahead]])
+    neighbour = np.concatenate([hashes[before[behind]], place[after[ahead]].astype(np.uint64)])
+    _, first, times = np.unique(_pair_keys(word, neighbour), return_index=True, return_counts=True)
+    order = np.argsort(word[first], kind="stable")
+    return word[first][order], neighbour[first][order], times[order]
+
+
+def _counted(group, words, word, context, times, pair_word, neighbour, pair_times):
     distinct, sizes = np.unique(word, return_counts=True)
+    pair_sizes = np.bincount(np.searchsorted(distinct, pair_word), minlength=len(distinct))
     return (group, _joined(words.take(pa.array(distinct))), sizes.astype(np.uint32).tobytes(),
-            context.astype(np.uint16).tobytes(), times.astype(np.int64).tobytes())
+            context.astype(np.uint16).tobytes(), times.astype(np.int64).tobytes(),
+            pair_sizes.astype(np.uint32).tobytes(), neighbour.tobytes(), pair_times.astype(np.uint32).tobytes())
 
 
 def _batch(rows) -> pa.RecordBatch:
-    columns = list(zip(*rows)) or [[]] * 5
+    columns = list(zip(*rows)) or [[]] * len(_COUNT_NAMES)
     return pa.RecordBatch.from_arrays(
         [pa.array(columns[0], pa.int64()), *[pa.array(c, pa.binary()) for c in columns[1:]]],
         _COUNT_NAMES)
@@ -369,21 +411,31 @@ def _batch(rows) -> pa.RecordBatch:
 
 def _merge_counts(table: pa.Table) -> pa.Table:
     """All counts of one group of words in one row."""
-    words, sizes, contexts, times = [], [], [], []
+    words, sizes, contexts, times, pair_sizes, pairs, pair_times = [], [], [], [], [], [], []
     for row in table.to_pylist():
         words.append(_split(row["words"]))
         sizes.append(np.frombuffer(row["sizes"], np.uint32))
         contexts.append(np.frombuffer(row["contexts"], np.uint16))
         times.append(np.frombuffer(row["counts"], np.int64))
+        pair_sizes.append(np.frombuffer(row["pair_sizes"], np.uint32))
+        pairs.append(np.frombuffer(row["pairs"], np.uint64))
+        pair_times.append(np.frombuffer(row["pair_counts"], np.uint32))
     encoded = pa.concat_arrays(words).dictionary_encode()
     # Sorted words make a group's seating the same however the texts were dealt to tasks.
     order = pc.sort_indices(encoded.dictionary)
     rank = np.argsort(np.asarray(order))
-    word = np.repeat(rank[np.asarray(encoded.indices)], np.concatenate(sizes))
+    rank = rank[np.asarray(encoded.indices)]
+    pairs = _pair_keys(np.repeat(rank, np.concatenate(pair_sizes)), np.concatenate(pairs))
+    pairs, place = np.unique(pairs, return_inverse=True)
+    pair_times = np.bincount(place, np.concatenate(pair_times), len(pairs))
+    word = np.repeat(rank, np.concatenate(sizes))
     keys, place = np.unique(word << 16 | np.concatenate(contexts), return_inverse=True)
     times = np.bincount(place, np.concatenate(times), len(keys)).astype(np.int64)
-    return pa.Table.from_batches([_batch([_counted(
-        table.column("group")[0].as_py(), encoded.dictionary.take(order), keys >> 16, keys & 0xFFFF, times)])])
+    none = np.zeros(0, np.int64)
+    merged = _counted(table.column("group")[0].as_py(), encoded.dictionary.take(order), keys >> 16,
+                      keys & 0xFFFF, times, none, none, none)
+    return pa.Table.from_batches([_batch([(*merged[:5], b"", pairs.tobytes(),
+                                           pair_times.astype(np.uint32).tobytes())])])
 
 
 class _Group:
@@ -394,8 +446,18 @@ class _Group:
         self.word = np.repeat(np.arange(len(self.words)), np.frombuffer(row["sizes"], np.uint32))
         self.context = np.frombuffer(row["contexts"], np.uint16).astype(np.int64)
         self.count = np.frombuffer(row["counts"], np.int64)
+        self.pairs = np.frombuffer(row.get("pairs", b""), np.uint64)
+        self.pair_counts = np.frombuffer(row.get("pair_counts", b""), np.uint32)
         self.seed = row["group"]
 
+    def met(self, word: np.ndarray, neighbour: np.ndarray) -> np.ndarray:
+        """How often each rare word met the neighbour; a negative word is unknown and met none."""
+        if not len(self.pairs):
+            return np.zeros(len(word))
+        wanted = _pair_keys(np.maximum(word, 0), neighbour)
+        at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
+        return np.where((word >= 0) & (self.pairs[at] == wanted), self.pair_counts[at], 0)
+
     def spelled(self, spelling: Spelling) -> np.ndarray:
         """The chance to spell each word, held above zero for very long ones."""
         return np.maximum(10 ** spelling(self.words), 1e-300)
@@ -437,7 +499,7 @@ def _summed(counts: DataFrame, look) -> dict[str, dict[int, int]]:
                          pa.array(n, pa.int64())], ["name", "key", "n"])
 
     out: dict[str, dict[int, int]] = {}
-    for r in counts.mapInArrow(each, "name string, key bigint, n bigint") \
+    for r in counts.drop(*_PAIR_NAMES).mapInArrow(each, "name string, key bigint, n bigint") \
             .groupBy("name", "key").agg(F.sum("n").alias("n")).collect():
         out.setdefault(r["name"], {})[r["key"]] = r["n"]
     return out
@@ -528,7 +590,7 @@ def _frequent_table(model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
 
     costs, counts = np.zeros((size, len(frequent))), np.zeros(len(frequent), np.int64)
     costs[:] = seating.spelling(frequent)  # holds only where nothing was learned
-    for r in model.counts.mapInArrow(each, "place bigint, n bigint, costs array<double>").collect():
+    for r in model.counts.drop(*_PAIR_NAMES).mapInArrow(each, "place bigint, n bigint, costs array<double>").collect():
         costs[:, r["place"]], counts[r["place"]] = r["costs"], r["n"]
     return costs, counts
 
@@ -536,7 +598,8 @@ def _frequent_table(model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
 #: Sums of some texts of a task's ``texts``; those of all of them also name the documents.
 _SUMS = "texts bigint, text array<bigint>, n_known array<bigint>, base array<double>, " \
         "score array<double>, doc_id array<bigint>, learned array<boolean>, n_tokens array<bigint>"
-_FOUND = "`group` bigint, words binary, sizes binary, contexts binary, places binary, " + _SUMS
+_FOUND = "`group` bigint, words binary, sizes binary, contexts binary, places binary, " \
+         "befores binary, afters binary, " + _SUMS
 _SCORED = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base double, score double"
 
 
@@ -547,24 +610,25 @@ def _names(schema: str) -> list[str]:
 def _score_frequent(frequent, groups, costs, counts):
     """Scores frequent words and sends all others to their groups.
 
-    Per group of words a row says in which texts, and after which contexts, each word
-    stands. One row for each of a task's runs of texts also holds the sums so far.
+    Per group of words a row says in which texts, after which contexts or rare words, and
+    before which frequent words each word stands. One row for each of a task's runs of texts also holds the sums so far.
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId() << 32
         for turn, table in enumerate(_text_groups(batches)):
             n = table.num_rows
             codes, text, words = text_tokens(_column(table, "text"))
-            place, context = _contexts(codes, words, frequent)
+            place, before, after = _contexts(codes, words, frequent)
+            context, hashes = place[before], _hashes(words)
             here = place[codes] > 0
             word = place[codes[here]] - 1
             sums = [np.bincount(text, minlength=n), np.bincount(text[here], counts[word] > 0, n),
                     np.bincount(text[here], np.log10(counts[word] + 0.5), n),
                     np.bincount(text[here], costs[context[here], word], n)]
-            codes, text, context = codes[~here], text[~here], context[~here]
-            group = _groups_of(words, groups)
-            order = np.lexsort((codes, group[codes]))
-            codes, text, context = codes[order], text[order], context[order]
+            group = _groups_of(hashes, groups)
+            order = np.flatnonzero(~here)
+            order = order[np.lexsort((codes[order], group[codes[order]]))]
+            codes, text, context, before, after = (x[order] for x in (codes, text, context, before, after))
             borders = np.searchsorted(group[codes], np.arange(groups + 1))
             sums = [pa.array(np.arange(n)), pa.array(sums[1].astype(np.int64)), pa.array(sums[2]),
                     pa.array(sums[3]), _column(table, "doc_id"), _column(table, "learned"),
@@ -575,7 +639,9 @@ def _score_frequent(frequent, groups, costs, counts):
                 if not len(sizes) and g != turn % groups:
                     continue
                 blobs = (_joined(words.take(pa.array(distinct))), sizes.astype(np.uint32).tobytes(),
-                         context[own].astype(np.uint16).tobytes(), text[own].astype(np.uint16).tobytes())
+                         context[own].astype(np.uint16).tobytes(), text[own].astype(np.uint16).tobytes(),
+                         hashes[before[own][context[own] == 0]].tobytes(),
+                         place[after[own]].astype(np.uint16).tobytes())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([g], pa.int64()), *[pa.array([x], pa.binary()) for x in blobs],
                      pa.array([task + turn], pa.int64()),
@@ -588,12 +654,17 @@ def _one_list(values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
-def _score_others(seating: Seating):
-    """Scores one group of words wherever they stand."""
+def _score_others(seating: Seating, costs: np.ndarray):
+    """Scores one group of words wherever they stand, and what they change as contexts.
+
+    ``costs`` are those of the frequent words after any rare one.
+    """
+    usual = np.concatenate([[1.0], 10 ** costs])
+
     def score(counts: pa.Table, found: pa.Table) -> pa.Table:
         known = _Group(counts.to_pylist()[0]) if counts.num_rows else _Group(
             {"words": b"", "sizes": np.uint32(1).tobytes(), "contexts": bytes(2), "counts": bytes(8),
-             "group": 0})
+             "pairs": b"", "pair_counts": b"", "group": 0})
         own, parent = known.chances(seating)
         count = np.bincount(known.word, known.count, len(known.words))
         keys = known.word << 16 | known.context
@@ -612,10 +683,18 @@ def _score_others(seating: Seating):
             place = np.asarray(pc.fill_null(pc.index_in(words, known.words), -1)).astype(np.int64)
             times = np.repeat(np.where(place < 0, 0, count[place]), sizes)
             context = np.frombuffer(row["contexts"].as_py(), np.uint16).astype(np.int64)
-            wanted = np.repeat(place, sizes) << 16 | context
+            word = np.repeat(place, sizes)
+            wanted = word << 16 | context
             at = np.searchsorted(keys[:-1], wanted)
-            cost = np.log10(np.repeat(np.where(place < 0, unseen, parent[place]), sizes) * totals.back_off[context]
-                            + np.where(keys[at] == wanted, own[at], 0))
+            chance = np.repeat(np.where(place < 0, unseen, parent[place]), sizes) * totals.back_off[context] \
+                + np.where(keys[at] == wanted, own[at], 0)
+            rare = np.flatnonzero(context == 0)
+            chance[rare] += known.met(word[rare], np.frombuffer(row["befores"].as_py(), np.uint64)) / RARE_STRENGTH
+            # As a context, a word weighs its customers against the shared context's chances.
+            after = np.frombuffer(row["afters"].as_py(), np.uint16)
+            met = np.where(after > 0, known.met(word, after), 0)
+            cost = np.log10(chance) - np.log10(1 + times / RARE_STRENGTH) \
+                + np.log10(1 + met / (RARE_STRENGTH * usual[after]))
             here, text = np.unique(np.frombuffer(row["places"].as_py(), np.uint16), return_inverse=True)
             sums = (here.astype(np.int64), np.bincount(text, times > 0).astype(np.int64),
                     np.bincount(text, np.log10(times + 0.5)), np.bincount(text, cost))
@@ -658,7 +737,7 @@ def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
     found = docs.withColumn("doc_id", F.col("doc_id").cast("bigint")).mapInArrow(
         _score_frequent(model.frequent, model.groups, costs, counts), _FOUND)
     scored = model.counts.groupBy("group").cogroup(found.groupBy("group")).applyInArrow(
-        _score_others(model.seating), _SUMS).groupBy("texts").applyInArrow(_add_up, _SCORED)
+        _score_others(model.seating, costs[0]), _SUMS).groupBy("texts").applyInArrow(_add_up, _SCORED)
     total, words = model.n_tokens, model.n_words
     base = F.col("base") - F.col("n_tokens") * F.log10(F.lit(total + 0.5 * (words + 1)))
     return scored.select("doc_id", "held_out", "n_tokens", "n_known",

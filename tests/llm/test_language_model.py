@@ -64,6 +64,17 @@ def test_held_out_texts(spark):
     assert all(got[i]["score"] == pytest.approx(other[i]["score"]) for i, _ in rows if i % 5 != 1)
 
 
+def test_each_rare_word_is_a_context_of_its_own(spark):
+    """Made-up texts in which each rare word has one follower, a rare or a frequent word."""
+    rare, partners, frequent = word_list(1, 1200, "abcdefg"), word_list(2, 1200, "opqrstu"), ["to", "of"]
+    follower = [partners[i] if i % 2 else frequent[i // 2 % 2] for i in range(1200)]
+    rows = [(5 * i, " ".join(f"{rare[j]} {follower[j]}" for j in range(i % 40, 1200, 40))) for i in range(400)]
+    tries = {1: (rare[1], follower[1]), 6: (rare[1], follower[3]), 11: (rare[0], "to"), 16: (rare[0], "of")}
+    got = _scores(spark, rows + [(i, " ".join(words)) for i, words in tries.items()])
+    assert got[1]["score"] > got[6]["score"] + 1
+    assert got[11]["score"] > got[16]["score"] + 0.2
+
+
 def test_probabilities_sum_to_one(spark):
     model = learn_language_model(spark.createDataFrame([(t,) for _, t in _rows(n=20)[:20]], "text string"))
     totals, seen, spelled = model.seating.totals, np.zeros(len(model.frequent) + 1), 0
