@@ -302,14 +302,25 @@ def _contexts(codes, words, frequent):
 
 
 def _hashes(words: pa.Array) -> np.ndarray:
-    """A hash of each word; that of END is 0."""
+    """A hash of 48 bits of each word; that of END is 0."""
     hashes, first = hash_words(words, SPACES)
     out = np.zeros(len(words), np.uint64)
     some = np.diff(first) > 0
-    out[some] = hashes[first[:-1][some]]
+    out[some] = hashes[first[:-1][some]] >> np.uint64(16)
     return out
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers of up to 48 bits in six bytes each."""
+    return np.ascontiguousarray(numbers, "<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    out = np.zeros((len(packed) // 6, 8), np.uint8)
+    out[:, :6] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
+    return out.view("<u8")[:, 0]
+
+
 def _groups_of(hashes: np.ndarray, groups: int) -> np.ndarray:
     """The group that each word belongs to; END is in the first."""
     return (hashes % np.uint64(groups)).astype(np.int64)
@@ -399,7 +410,7 @@ def _counted(group, words, word, context, times, pair_word, neighbour, pair_time
     pair_sizes = np.bincount(np.searchsorted(distinct, pair_word), minlength=len(distinct))
     return (group, _joined(words.take(pa.array(distinct))), sizes.astype(np.uint32).tobytes(),
             context.astype(np.uint16).tobytes(), times.astype(np.int64).tobytes(),
-            pair_sizes.astype(np.uint32).tobytes(), neighbour.tobytes(), pair_times.astype(np.uint32).tobytes())
+            pair_sizes.astype(np.uint32).tobytes(), _packed(neighbour), pair_times.astype(np.uint32).tobytes())
 
 
 def _batch(rows) -> pa.RecordBatch:
@@ -418,7 +429,7 @@ def _merge_counts(table: pa.Table) -> pa.Table:
         contexts.append(np.frombuffer(row["contexts"], np.uint16))
         times.append(np.frombuffer(row["counts"], np.int64))
         pair_sizes.append(np.frombuffer(row["pair_sizes"], np.uint32))
-        pairs.append(np.frombuffer(row["pairs"], np.uint64))
+        pairs.append(_unpacked(row["pairs"]))
         pair_times.append(np.frombuffer(row["pair_counts"], np.uint32))
     encoded = pa.concat_arrays(words).dictionary_encode()
     # Sorted words make a group's seating the same however the texts were dealt to tasks.
@@ -640,7 +651,7 @@ def _score_frequent(frequent, groups, costs, counts):
                     continue
                 blobs = (_joined(words.take(pa.array(distinct))), sizes.astype(np.uint32).tobytes(),
                          context[own].astype(np.uint16).tobytes(), text[own].astype(np.uint16).tobytes(),
-                         hashes[before[own][context[own] == 0]].tobytes(),
+                         _packed(hashes[before[own][context[own] == 0]]),
                          place[after[own]].astype(np.uint16).tobytes())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([g], pa.int64()), *[pa.array([x], pa.binary()) for x in blobs],
@@ -689,7 +700,7 @@ def _score_others(seating: Seating, costs: np.ndarray):
             chance = np.repeat(np.where(place < 0, unseen, parent[place]), sizes) * totals.back_off[context] \
                 + np.where(keys[at] == wanted, own[at], 0)
             rare = np.flatnonzero(context == 0)
-            chance[rare] += known.met(word[rare], np.frombuffer(row["befores"].as_py(), np.uint64)) / RARE_STRENGTH
+            chance[rare] += known.met(word[rare], _unpacked(row["befores"].as_py())) / RARE_STRENGTH
             # As a context, a word weighs its customers against the shared context's chances.
             after = np.frombuffer(row["afters"].as_py(), np.uint16)
             met = np.where(after > 0, known.met(word, after), 0)
