@@ -22,9 +22,19 @@ WORD_CHARS = 16
 
 
 def fingerprint_texts(texts: DataFrame) -> DataFrame:
-    """Fingerprints of ``texts(doc_id, version, text)``: doc_id, version, fingerprint.
+    """Fingerprints of ``texts(doc_id, version, text)``: doc_id, version, fingerprint."""
+    return _hash_texts(texts).select("doc_id", "version", _written("tuples").alias("fingerprint"))
 
-    Rows are expected to be partitioned by doc_id; then nothing here moves them again.
+
+def _written(tuples: str) -> Column:
+    """The fingerprint as text: 16 hex digits for each tuple, or a dash for a missing one."""
+    return F.array_join(F.transform(tuples, lambda t: F.coalesce(F.lpad(F.hex(t), 16, "0"), F.lit("-"))), " ")
+
+
+def _hash_texts(texts: DataFrame) -> DataFrame:
+    """The tuples of ``texts(doc_id, version, text)`` as numbers: doc_id, version, tuples.
+
+    Numbers take half the room of the written fingerprint. Rows are expected to be partitioned by doc_id; then nothing here moves them again.
     """
     words = F.flatten(F.transform(F.split("text", " "), lambda w: F.when(
         F.length(w) > WORD_CHARS, F.regexp_extract_all(w, F.lit(f"(?s).{{1,{WORD_CHARS}}}"), F.lit(0)))
@@ -48,13 +58,10 @@ def fingerprint_texts(texts: DataFrame) -> DataFrame:
     a_first = F.pmod("a", F.lit(1 << POSITION_BITS)) <= F.pmod("b", F.lit(1 << POSITION_BITS))
     hashed = F.when(F.coalesce(a_first, F.lit(True)), F.xxhash64(a, b, F.lit(0))) \
         .otherwise(F.xxhash64(a, b, F.lit(1)))
-    tuples = F.map_from_entries(F.collect_list(F.struct(F.col("tuple").cast("int"),
-                                                        F.lpad(F.hex(hashed), 16, "0"))))
+    tuples = F.map_from_entries(F.collect_list(F.struct(F.col("tuple").cast("int"), hashed)))
     return least.groupBy("doc_id", "version").agg(tuples.alias("tuples")).select(
-        "doc_id", "version", F.array_join(F.transform(
-            F.sequence(F.lit(0), F.lit(TUPLES - 1)),
-            lambda i: F.coalesce(F.try_element_at("tuples", i), F.lit("-"))), " ")
-        .alias("fingerprint"))
+        "doc_id", "version", F.transform(F.sequence(F.lit(0), F.lit(TUPLES - 1)),
+                                         lambda i: F.try_element_at("tuples", i)).alias("tuples"))
 
 
 def likeness(one: Column, two: Column) -> Column:
@@ -112,15 +119,16 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     edits = texts.join(begun, "doc_id").select("doc_id", "next_id", "n_chars", "text", edited)
     versions = edits.select("doc_id", F.posexplode(F.array("text", "edited"))
                             .alias("version", "text"))
-    own, new = (F.max(F.when(F.col("version") == i, F.col("fingerprint"))) for i in (0, 1))
-    prints = fingerprint_texts(versions).groupBy("doc_id") \
-        .agg(own.alias("fingerprint"), new.alias("edited_fingerprint"))
-    digests = edits.select("doc_id", "next_id", "n_chars", F.sha2("edited", 256)
-                           .alias("edited_sha256"))
+    own, new = (F.max(F.when(F.col("version") == i, F.col("tuples"))) for i in (0, 1))
+    prints = _hash_texts(versions).groupBy("doc_id").agg(own.alias("own"), new.alias("new"))
+    digests = edits.select("doc_id", "next_id", "n_chars", F.unhex(F.sha2("edited", 256)).alias("digest"))
+    # Kept and moved as numbers and bytes, written as text only in the result.
     found = stored(digests.join(prints, "doc_id"), "fingerprints")
-    following = found.select(F.col("doc_id").alias("next_id"),
-                             F.col("fingerprint").alias("next_fingerprint"))
+    following = found.select(F.col("doc_id").alias("next_id"), F.col("own").alias("next"))
     return found.join(following, "next_id").select(
+        "doc_id", "n_chars", F.lower(F.hex("digest")).alias("edited_sha256"),
+        _written("own").alias("fingerprint"), _written("new").alias("edited_fingerprint"),
+        _written("next").alias("next_fingerprint")).select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))

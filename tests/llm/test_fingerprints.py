@@ -1,6 +1,9 @@
 import hashlib
+import os
 import random
+from urllib.parse import unquote, urlparse
 
+from payweave.llm import fingerprints
 from payweave.llm.fingerprints import compare_with_edits
 from tests.llm.corpus import edited, text_of, word_list
 
@@ -43,3 +46,17 @@ def test_texts_without_spaces(spark):
     found = compare_with_edits(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert len(found) == 5
     assert all(r["near_edited"] > 0.2 > r["near_next"] for r in found)
+
+
+def test_fingerprints_are_kept_in_eight_bytes_a_tuple(spark, monkeypatch):
+    rng, words, kept = random.Random(3), word_list(3), {}
+
+    def keep(df, name, stored=fingerprints.stored):
+        kept[name] = stored(df, name)
+        return kept[name]
+    monkeypatch.setattr(fingerprints, "stored", keep)
+    docs = spark.createDataFrame([(i, text_of(rng, words, 300)) for i in range(200)],
+                                 "doc_id bigint, text string")
+    assert compare_with_edits(docs).count() == 200
+    size = sum(os.path.getsize(unquote(urlparse(f).path)) for f in kept["fingerprints"].inputFiles())
+    assert size < 200 * 2 * fingerprints.TUPLES * 12
